@@ -72,3 +72,44 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {table}")
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1]}")
+
+
+def batch_folder(out: str, batch_id: int) -> str:
+    return f"{out.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch_once(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder unless that batch already committed.
+
+    A replayed batch (after a restart) finds the commit marker and writes
+    nothing; a write that failed half-way never committed, so it is redone.
+    """
+    spark = df.sparkSession
+    path = batch_folder(out, batch_id)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
+def write_named_version(df: DataFrame, table: str, name: str) -> str:
+    """Write version ``name`` of a table unless it already committed."""
+    spark = df.sparkSession
+    path = f"{table.rstrip('/')}/{VERSION_PREFIX}{name}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return path
+
+
+def read_version_before(spark: SparkSession, table: str, name: str, schema: str) -> DataFrame:
+    """The newest committed version whose name sorts before ``name``; empty when none."""
+    older = [v for v in committed_versions(spark, table) if v < f"{VERSION_PREFIX}{name}"]
+    if not older:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{older[-1]}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table with a known schema, or an empty frame when it does not exist yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
