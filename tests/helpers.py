@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 
@@ -108,3 +109,37 @@ def segment_brute_force(rows) -> dict:
         st["price"] = price
         out[seq] = (st["g"], False)
     return out
+
+
+def split_by_seq(df, n_parts: int):
+    """Contiguous ``seq`` ranges of ``df``, oldest first."""
+    cuts = df.approxQuantile("seq", [i / n_parts for i in range(1, n_parts)], 0.0)
+    edges = [None, *cuts, None]
+    parts = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") <= hi)
+        parts.append(df.where(cond))
+    return parts
+
+
+def stage(parts, staged: str) -> None:
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{staged}/{i}")
+
+
+def arrive(spark, staged: str, watched: str, ids) -> None:
+    """Copy staged parts into the watched folder, one file each, oldest first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    for i in ids:
+        src = path(f"{staged}/{i}")
+        fs = src.getFileSystem(conf)
+        files = [s.getPath() for s in fs.listStatus(src) if s.getPath().getName().endswith(".parquet")]
+        for j, f in enumerate(files):
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, f, fs, path(f"{watched}/part-{i:03d}-{j:03d}.parquet"),
+                                                   False, conf)
