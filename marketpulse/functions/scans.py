@@ -21,20 +21,23 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
 
-def chunk_width(df: DataFrame, order_value: Column, rows_per_chunk: int) -> Column:
-    """A lazily computed width of ``order_value`` ranges that hold about ``rows_per_chunk`` rows.
+def chunk_width(df: DataFrame, order_value: Column, rows_per_chunk: int) -> int:
+    """Width of ``order_value`` ranges that hold about ``rows_per_chunk`` rows on average.
 
-    Evaluated as one scalar subquery over ``df`` (min, max and count), not on the driver.
+    One small aggregate job (min, max and count of one column) returns a single
+    number to the driver.  A literal width keeps every use of the chunked rows
+    the same plan, so Spark can reuse their shuffle.
     """
     span = (F.max(order_value).cast("double") - F.min(order_value).cast("double") + F.lit(1.0))
     width = F.greatest(F.lit(1.0), F.ceil(F.try_divide(span * F.lit(float(rows_per_chunk)), F.count(F.lit(1)))))
-    return df.agg(width.cast("long").alias("w")).scalar()
+    value = df.agg(width.cast("long").alias("w")).first()["w"]
+    return int(value) if value is not None else 1
 
 
 def with_chunk(df: DataFrame, order_value: Column, rows_per_chunk: int) -> DataFrame:
     """Add ``_chunk``: the contiguous range of ``order_value`` a row falls in."""
     width = chunk_width(df, order_value, rows_per_chunk)
-    return df.withColumn(CHUNK, F.floor(order_value.cast("double") / width).cast("long"))
+    return df.withColumn(CHUNK, F.floor(order_value.cast("double") / F.lit(float(width))).cast("long"))
 
 
 def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:

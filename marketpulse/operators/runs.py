@@ -40,7 +40,9 @@ def segment_runs(ticks: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
     opened so far) comes from per-chunk summary rows.  Every step is a
     built-in aggregate or window, with no Python on the executors.
     """
-    t = (ticks.where(F.col("price").isNotNull())
+    # asset_id is never null in the history; stating it keeps both uses of the
+    # stamped rows identical, so Spark reuses their shuffle instead of recomputing it.
+    t = (ticks.where(F.col("price").isNotNull() & F.col("asset_id").isNotNull())
          .select("seq", "asset_id", "updated_at", "price"))
     t = with_chunk(t, F.col("seq"), rows_per_chunk)
     keys = ["asset_id", CHUNK]

@@ -71,16 +71,27 @@ def biggest_swing(spark: SparkSession, data_dir: str, as_of: str | None = None)
     return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24), "swing")
 
 
+def _recent_runs(spark: SparkSession, data_dir: str, cut) -> DataFrame:
+    """The last 24 hours of stamped ticks, materialised once in the checkpoint folder.
+
+    Runs are numbered over the whole history, then clipped; the clipped rows are
+    few, so reports that look at them several times do not renumber the history.
+    """
+    session.checkpoint_root(spark)
+    return runs.in_window(segmented_ticks(spark, data_dir), cut, 24).checkpoint(eager=True)
+
+
 def movers_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The movers dashboard: five sections, each with its top run or a nothing-happened row.
 
-    The history is segmented once; both windows and all five sections come from
-    that one plan.
+    The history is segmented once: the last day's stamped ticks are written to
+    the checkpoint folder (a small table), and both windows and all five
+    sections are computed from it.
     """
-    seg = segmented_ticks(spark, data_dir)
     cut = _as_of(as_of)
-    day = runs.run_bounds(seg, cut, 24)
-    hour = runs.run_bounds(seg, cut, 1)
+    recent = _recent_runs(spark, data_dir, cut)
+    day = runs.run_bounds(recent, cut, 24)
+    hour = runs.run_bounds(recent, cut, 1)
     picks = [
         ("drop_1h", runs.threshold_moves(hour).limit(1)),
         ("drop_24h", runs.threshold_moves(day).limit(1)),
@@ -115,8 +126,7 @@ def movers_report(spark: SparkSession, data_dir: str, as_of: str | None = None)
 def mover_series(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The last day's ticks of the biggest-rise and biggest-drop assets, for charting."""
     cut = _as_of(as_of)
-    seg = segmented_ticks(spark, data_dir)
-    day = runs.run_bounds(seg, cut, 24)
+    day = runs.run_bounds(_recent_runs(spark, data_dir, cut), cut, 24)
     chosen = (runs.biggest_run(day, "rise").select(F.lit("rise").alias("section"), "asset_id")
               .unionByName(runs.biggest_run(day, "drop").select(F.lit("drop").alias("section"), "asset_id")))
     t = runs.in_window(tables.ticks(spark, data_dir).where(F.col("price").isNotNull()), cut, 24)
