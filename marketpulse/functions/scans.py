@@ -1,7 +1,8 @@
 """Keyed scans that stay parallel when one key holds a large share of the rows.
 
-A window ``partitionBy(key).orderBy(...)`` puts a whole key in one task.  These
-helpers cut each key's ordered rows into contiguous chunks of an order column,
+A window ``partitionBy(key).orderBy(...)`` puts a whole key in one task.  When
+one small aggregate shows that every key fits in one chunk, the helpers use
+that plain window; otherwise they cut each key's ordered rows into contiguous chunks of an order column,
 compute inside each ``(key, chunk)`` with ordinary windows, and carry what a
 chunk needs from the chunks before it through a small per-chunk summary table.
 The summary has one row per non-empty chunk, so its windows are cheap even for
@@ -21,6 +22,22 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
 
+def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest key (all rows when there is no key), from one small aggregate job.
+
+    Counts combine map-side, so only one row per key and task is shuffled.
+    """
+    if not keys:
+        return int(df.count())
+    top = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
+    return int(top or 0)
+
+
+def fits_one_chunk(df: DataFrame, keys: Sequence[str], rows_per_chunk: int) -> bool:
+    """True when no key holds more than ``rows_per_chunk`` rows, so a plain keyed window is safe."""
+    return largest_key_rows(df, keys) <= rows_per_chunk
+
+
 def chunk_width(df: DataFrame, order_value: Column, rows_per_chunk: int) -> int:
     """Width of ``order_value`` ranges that hold about ``rows_per_chunk`` rows on average.
 
@@ -57,6 +74,9 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     with ``order_cols`` (for example the first order column itself); it decides
     the chunks.  ``order_cols`` must order a key's rows uniquely.
     """
+    if fits_one_chunk(df, keys, rows_per_chunk):
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        return df.withColumn(out, F.lag(value).over(w))
     chunked = with_chunk(df, order_value, rows_per_chunk).withColumn("_v", value)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     local = chunked.withColumn("_local_prev", F.lag("_v").over(w)).withColumn(
@@ -78,6 +98,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], v
                 order_value: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 out: str = "running") -> DataFrame:
     """Add ``out``: the sum of non-null ``value`` over the key's rows up to and including this one."""
+    if fits_one_chunk(df, keys, rows_per_chunk):
+        w = (Window.partitionBy(*keys).orderBy(*order_cols)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0.0)))
     chunked = with_chunk(df, order_value, rows_per_chunk).withColumn("_v", value)
     w = (Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions import times
-from marketpulse.functions.scans import CHUNK, DEFAULT_ROWS_PER_CHUNK, with_chunk
+from marketpulse.functions.scans import CHUNK, DEFAULT_ROWS_PER_CHUNK, fits_one_chunk, with_chunk
 
 RUN_COLUMNS = ["asset_id", "group_id", "first_at", "last_at", "first_price", "last_price", "change_pct"]
 
@@ -39,11 +39,16 @@ def segment_runs(ticks: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
     greatest earlier time, the last on-time price, the direction and the runs
     opened so far) comes from per-chunk summary rows.  Every step is a
     built-in aggregate or window, with no Python on the executors.
+
+    One small aggregate first finds the busiest asset; when it fits in one
+    chunk, the same rules run as plain per-asset windows with a single shuffle.
     """
     # asset_id is never null in the history; stating it keeps both uses of the
     # stamped rows identical, so Spark reuses their shuffle instead of recomputing it.
     t = (ticks.where(F.col("price").isNotNull() & F.col("asset_id").isNotNull())
          .select("seq", "asset_id", "updated_at", "price"))
+    if fits_one_chunk(t, ["asset_id"], rows_per_chunk):
+        return _segment_single(t)
     t = with_chunk(t, F.col("seq"), rows_per_chunk)
     keys = ["asset_id", CHUNK]
     before_chunk = Window.partitionBy("asset_id").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -95,6 +100,20 @@ def segment_runs(ticks: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
                        "is_late")
 
 
+def _segment_single(t: DataFrame) -> DataFrame:
+    """The run rules as per-asset windows: one shuffle on ``asset_id``, one sort by ``seq``."""
+    w = Window.partitionBy("asset_id").orderBy("seq")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("is_late", F.coalesce(F.col("updated_at") <= F.max("updated_at").over(earlier), F.lit(False)))
+    prev_price = F.last(F.when(~F.col("is_late"), F.col("price")), ignorenulls=True).over(earlier)
+    t = t.withColumn("_nz", F.when(~F.col("is_late") & prev_price.isNotNull() & (F.col("price") != prev_price),
+                                   F.signum(F.col("price") - prev_price).cast("int")))
+    direction_before = F.coalesce(F.last("_nz", ignorenulls=True).over(earlier), F.lit(1))
+    t = t.withColumn("_flip", (F.col("_nz").isNotNull() & (F.col("_nz") != direction_before)).cast("long"))
+    group_id = F.lit(1) + F.sum("_flip").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return t.select("seq", "asset_id", "updated_at", "price", group_id.cast("long").alias("group_id"), "is_late")
+
+
 def in_window(df: DataFrame, as_of: Column, hours: float, ts: str = "updated_at") -> DataFrame:
     """Rows with ``as_of - hours <= ts < as_of``."""
     return df.where((F.col(ts) >= times.hours_before(as_of, hours)) & (F.col(ts) < as_of))

@@ -237,3 +237,13 @@ def test_leaderboard_history_matches_per_poll(spark, odd):
         one = asset_plans.leaderboard_report(spark, odd, poll_id=p).select("board", "rank", "asset_id", "value")
         assert_same_rows(hist.where(F.col("poll_id") == p).select("board", "rank", "asset_id", "value").toPandas(),
                          one.toPandas())
+
+
+def test_chunked_and_plain_change_feeds_agree(spark, odd):
+    snaps = spark.read.parquet(f"{odd}/asset_snapshots.parquet")
+    plain = A.changed_snapshots(snaps).toPandas()
+    chunked = A.changed_snapshots(snaps, rows_per_chunk=2).toPandas()
+    assert_same_rows(chunked, plain)
+    q_plain = A.snapshot_quality(snaps).toPandas()
+    q_chunked = A.snapshot_quality(snaps, rows_per_chunk=2).toPandas()
+    assert_same_rows(q_chunked, q_plain)
