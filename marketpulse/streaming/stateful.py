@@ -47,9 +47,8 @@ def start_segment_stream(spark: SparkSession, out: str, checkpoint: str, data_di
                .groupBy("asset_id")
                .applyInPandasWithState(SF.segment_runs_state, SF.SEGMENT_OUTPUT, SF.SEGMENT_STATE, "append",
                                        GroupStateTimeout.NoTimeout))
-    writer = (stamped.withColumn("day", times.utc_date("updated_at")).writeStream.format("parquet")
-              .partitionBy("day").option("path", out).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    writer = (stamped.writeStream.format("parquet").option("path", out)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     return run(writer, once)
 
 
