@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse import session
 from marketpulse.operators import assets as A
 from marketpulse.sources import sinks, tables
 
@@ -12,11 +13,11 @@ from marketpulse.sources import sinks, tables
 def scan_assets(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Distinct snapshot rows with typed times; rows with unreadable update times are flagged.
 
-    With ``rejects_dir`` the flagged rows are also written aside there.
+    The flagged rows are also written aside to ``rejects_dir`` (a new folder
+    under the checkpoint root by default) for inspection.
     """
     scanned = A.scan_assets(tables.snapshots(spark, data_dir))
-    if rejects_dir:
-        sinks.write_table(scanned.where(~F.col("time_ok")), rejects_dir)
+    sinks.write_table(scanned.where(~F.col("time_ok")), rejects_dir or session.fresh_dir(spark, "unreadable_times"))
     return scanned
 
 

@@ -87,7 +87,7 @@ def decode_matrix(messages: DataFrame) -> DataFrame:
     base, quote = _string(v, "base_asset"), _string(v, "quote_asset")
     ts = times.parse_iso_utc(_string(v, "updated_at"))
     valid = _is_object(v) & base.isNotNull() & quote.isNotNull() & ts.isNotNull()
-    fields = F.from_json(F.col("payload"), "map<string,variant>")
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
     numeric = F.map_filter(fields, lambda k, x: k.endswith(PRICE_SUFFIX) & _kind(x).rlike(_NUMBER_TYPE))
     renamed = F.transform_keys(numeric, lambda k, x: F.regexp_replace(k, PRICE_SUFFIX + "$", ""))
     prices = F.transform_values(renamed, lambda k, x: F.try_variant_get(x, "$", "double"))

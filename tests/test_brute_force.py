@@ -9,7 +9,7 @@ import re
 import pandas as pd
 import pytest
 
-from helpers import UTC, duck
+from helpers import duck
 from marketpulse.plans import alarms, assets, markets, runs
 from marketpulse.plans import feed_sql
 from marketpulse.streaming import ingest, stateful

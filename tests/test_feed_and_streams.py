@@ -10,7 +10,6 @@ from helpers import arrive, assert_same_rows, split_by_seq, stage, ts
 from marketpulse.functions import times
 from marketpulse.operators import assets as A
 from marketpulse.operators import history as H
-from marketpulse.operators import runs
 from marketpulse.plans import assets as asset_plans
 from marketpulse.plans import history as history_plans
 from marketpulse.sources import feed

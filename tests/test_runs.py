@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import arrive, assert_same_rows, duck, segment_brute_force, split_by_seq, stage, ts
 from marketpulse.functions import times
