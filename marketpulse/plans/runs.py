@@ -9,6 +9,7 @@ from marketpulse import session
 from marketpulse.functions import times
 from marketpulse.functions.scans import DEFAULT_ROWS_PER_CHUNK
 from marketpulse.operators import runs
+from marketpulse.plans import run_history
 from marketpulse.sources import sinks, tables
 
 # Report cut-off used when none is given: the end of the stored 30-day span.
@@ -39,57 +40,78 @@ def segment_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.read.parquet(out_dir).select(*SEGMENT_COLUMNS)
 
 
-def run_bounds(spark: SparkSession, data_dir: str, as_of: str | None = None, hours: float = 24) -> DataFrame:
+def window_ticks(spark: SparkSession, data_dir: str, cut, hours: float, store: str | None = None) -> DataFrame:
+    """Stamped ticks of ``[cut - hours, cut)``.
+
+    Without ``store`` the whole history is numbered for this call.  With a
+    run-history store (see :mod:`marketpulse.plans.run_history`) the store is
+    first brought up to date with the log, which numbers only the new ticks,
+    and then only the window's days are read from it.
+    """
+    if store is None:
+        return runs.in_window(segmented_ticks(spark, data_dir), cut, hours)
+    run_history.update_run_history(spark, data_dir, store)
+    return run_history.window_ticks(spark, store, cut, hours)
+
+
+def run_bounds(spark: SparkSession, data_dir: str, as_of: str | None = None, hours: float = 24,
+               store: str | None = None) -> DataFrame:
     """First and last tick of every run within ``[as_of - hours, as_of)``."""
-    return runs.run_bounds(segmented_ticks(spark, data_dir), _as_of(as_of), hours)
+    cut = _as_of(as_of)
+    return runs.run_bounds(window_ticks(spark, data_dir, cut, hours, store), cut, hours)
 
 
 def threshold_moves_24h(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                        threshold: float = 10.0, direction: str = "down") -> DataFrame:
+                        threshold: float = 10.0, direction: str = "down", store: str | None = None) -> DataFrame:
     """Runs that fell (or, with ``direction='up'``, rose) more than ``threshold`` percent in 24 hours."""
-    return runs.threshold_moves(run_bounds(spark, data_dir, as_of, 24), threshold, direction)
+    return runs.threshold_moves(run_bounds(spark, data_dir, as_of, 24, store), threshold, direction)
 
 
 def threshold_moves_1h(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                       threshold: float = 10.0, direction: str = "down") -> DataFrame:
+                       threshold: float = 10.0, direction: str = "down", store: str | None = None) -> DataFrame:
     """Runs that fell (or rose) more than ``threshold`` percent in the last hour."""
-    return runs.threshold_moves(run_bounds(spark, data_dir, as_of, 1), threshold, direction)
+    return runs.threshold_moves(run_bounds(spark, data_dir, as_of, 1, store), threshold, direction)
 
 
-def biggest_rise(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def biggest_rise(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                 store: str | None = None) -> DataFrame:
     """The run with the largest percent rise in the last 24 hours."""
-    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24), "rise")
+    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24, store), "rise")
 
 
-def biggest_drop(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def biggest_drop(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                 store: str | None = None) -> DataFrame:
     """The run with the largest percent fall in the last 24 hours."""
-    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24), "drop")
+    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24, store), "drop")
 
 
-def biggest_swing(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def biggest_swing(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                  store: str | None = None) -> DataFrame:
     """The run with the largest absolute percent move in the last 24 hours."""
-    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24), "swing")
+    return runs.biggest_run(run_bounds(spark, data_dir, as_of, 24, store), "swing")
 
 
-def _recent_runs(spark: SparkSession, data_dir: str, cut) -> DataFrame:
+def _recent_runs(spark: SparkSession, data_dir: str, cut, store: str | None = None) -> DataFrame:
     """The last 24 hours of stamped ticks, materialised once in the checkpoint folder.
 
-    Runs are numbered over the whole history, then clipped; the clipped rows are
-    few, so reports that look at them several times do not renumber the history.
+    Runs are numbered over the whole history (or taken from a store), then
+    clipped; the clipped rows are few, so reports that look at them several
+    times do not renumber the history.
     """
     session.checkpoint_root(spark)
-    return runs.in_window(segmented_ticks(spark, data_dir), cut, 24).checkpoint(eager=True)
+    return window_ticks(spark, data_dir, cut, 24, store).checkpoint(eager=True)
 
 
-def movers_report(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def movers_report(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                  store: str | None = None) -> DataFrame:
     """The movers dashboard: five sections, each with its top run or a nothing-happened row.
 
-    The history is segmented once: the last day's stamped ticks are written to
-    the checkpoint folder (a small table), and both windows and all five
-    sections are computed from it.
+    The history is segmented once (or read from a run-history store): the last
+    day's stamped ticks are written to the checkpoint folder (a small table),
+    and both windows and all five sections are computed from it.
     """
     cut = _as_of(as_of)
-    recent = _recent_runs(spark, data_dir, cut)
+    recent = _recent_runs(spark, data_dir, cut, store)
     day = runs.run_bounds(recent, cut, 24)
     hour = runs.run_bounds(recent, cut, 1)
     picks = [
@@ -123,10 +145,11 @@ def movers_report(spark: SparkSession, data_dir: str, as_of: str | None = None)
                                          "change_pct", message.alias("message"))
 
 
-def mover_series(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+def mover_series(spark: SparkSession, data_dir: str, as_of: str | None = None,
+                 store: str | None = None) -> DataFrame:
     """The last day's ticks of the biggest-rise and biggest-drop assets, for charting."""
     cut = _as_of(as_of)
-    day = runs.run_bounds(_recent_runs(spark, data_dir, cut), cut, 24)
+    day = runs.run_bounds(_recent_runs(spark, data_dir, cut, store), cut, 24)
     chosen = (runs.biggest_run(day, "rise").select(F.lit("rise").alias("section"), "asset_id")
               .unionByName(runs.biggest_run(day, "drop").select(F.lit("drop").alias("section"), "asset_id")))
     t = runs.in_window(tables.ticks(spark, data_dir).where(F.col("price").isNotNull()), cut, 24)

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from marketpulse.plans import (alarms, alarms_sql, assets, assets_sql, feed_checks, feed_sql, history, history_sql,
-                               markets, markets_sql, portfolio, portfolio_sql, runs, runs_sql)
+                               markets, markets_sql, portfolio, portfolio_sql, run_history, runs, runs_sql)
 from marketpulse.streaming import ingest
 
 CASES = [
@@ -50,6 +50,7 @@ CASES = [
     ("ingest_tick_messages", ingest.ingest_tick_messages, feed_sql.INGEST_TICK_MESSAGES_SQL, False),
     ("stream_alarms", ingest.stream_alarms, alarms_sql.MATCH_ALARMS_SQL, False),
     ("price_series", runs.price_series, runs_sql.PRICE_SERIES_ALL_SQL, True),
+    ("run_history_store", run_history.run_history_store, runs_sql.SEGMENTED_TICKS_SQL, False),
 ]
 
 
