@@ -17,6 +17,10 @@ Layout below the store folder, all written once and never changed::
 An increment counts only once its log row is committed, so a run that dies
 part-way leaves unreferenced folders and the next run starts that increment
 again.  One writer at a time per store.
+
+The store can also be fed by a stream (:func:`start_run_history_stream`):
+each micro-batch becomes one increment, numbered with the same distributed
+scan, so an asset that is hot within a micro-batch is still split over tasks.
 """
 
 from __future__ import annotations
@@ -31,12 +35,14 @@ from marketpulse.functions import times
 from marketpulse.functions.scans import DEFAULT_ROWS_PER_CHUNK
 from marketpulse.operators import runs
 from marketpulse.sources import sinks, tables
+from marketpulse.streaming.common import parquet_stream, run
 
 SEGMENT_COLUMNS = ["seq", "asset_id", "updated_at", "price", "group_id", "is_late"]
 STORED_SCHEMA = ("seq long, asset_id string, updated_at timestamp, price double, group_id long, "
                  "is_late boolean, day date")
 STATE_SCHEMA = "asset_id string, last_at timestamp, last_price double, group_id long"
-LOG_SCHEMA = "increment long, after_seq long, through_seq long, ticks_dir string, state_dir string"
+LOG_SCHEMA = ("increment long, after_seq long, through_seq long, ticks_dir string, state_dir string, "
+              "batch_id long")
 
 
 def _log_dir(store: str) -> str:
@@ -70,9 +76,16 @@ def update_run_history(spark: SparkSession, data_dir: str, store: str,
     through = newer.agg(F.max("seq")).first()[0]
     if through is None:
         return len(done)
+    batch = newer.where(F.col("seq") <= F.lit(through))
+    return append_increment(spark, store, done, batch, after, through, None, rows_per_chunk)
+
+
+def append_increment(spark: SparkSession, store: str, done: list, batch: DataFrame, after: int | None,
+                     through: int, batch_id: int | None = None,
+                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
+    """Number ``batch`` on from the last increment's state and commit it as the next increment."""
     n = len(done) + 1
     seed = spark.read.schema(STATE_SCHEMA).parquet(done[-1]["state_dir"]) if done else None
-    batch = newer.where(F.col("seq") <= F.lit(through))
     root = store.rstrip("/")
     tag = f"{n:09d}-{uuid.uuid4().hex[:12]}"
     ticks_dir, state_dir = f"{root}/ticks/inc={tag}", f"{root}/state/inc={tag}"
@@ -81,11 +94,54 @@ def update_run_history(spark: SparkSession, data_dir: str, store: str,
     # The state is computed from the stored rows, so it agrees with them exactly.
     written = _read_ticks(spark, root, [ticks_dir]).select(*SEGMENT_COLUMNS)
     sinks.write_table(runs.run_state(written, seed), state_dir)
-    entry = spark.createDataFrame([(n, after, through, ticks_dir, state_dir)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(n, after, through, ticks_dir, state_dir, batch_id)], LOG_SCHEMA)
     sinks.write_table(entry.coalesce(1), f"{_log_dir(store)}/{sinks.VERSION_PREFIX}{n:09d}-{tag}")
     return n
 
 
+def run_history_batch_writer(store: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+    """``foreachBatch`` function adding each micro-batch of ticks to the store as one increment.
+
+    Ticks are numbered in micro-batch order, then ``seq`` order within a
+    batch.  The log row records the batch id, so a batch replayed after a
+    restart finds its increment committed and adds nothing; a batch that
+    stopped before its log row is numbered again from the same state.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = increments(spark, store)
+        if done and done[-1]["batch_id"] is not None and done[-1]["batch_id"] >= batch_id:
+            return
+        ticks = batch.select(*tables.TICK_LOG)
+        through = ticks.agg(F.max("seq")).first()[0]
+        if through is None:
+            return
+        after = done[-1]["through_seq"] if done else None
+        append_increment(spark, store, done, ticks, after, through, batch_id, rows_per_chunk)
+
+    return write
+
+
+def start_run_history_stream(spark: SparkSession, store: str, checkpoint: str, data_dir: str | None = None,
+                             source: str | None = None, max_files_per_trigger: int | None = None,
+                             once: bool = True, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+    """Feed the store from a Parquet stream of ticks (``source``, or the data folder's tick log)."""
+    ticks = parquet_stream(spark, source or tables.table_path(data_dir, "tick_log"), max_files_per_trigger)
+    writer = (ticks.writeStream.foreachBatch(run_history_batch_writer(store, rows_per_chunk))
+              .option("checkpointLocation", checkpoint))
+    return run(writer, once)
+
+
+def stream_run_history(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the store's stream over the tick log until it is caught up and return the stored stamped ticks."""
+    root = work_dir or session.fresh_dir(spark, "stream_run_history")
+    store, checkpoint = f"{root}/store", f"{root}/checkpoint"
+    start_run_history_stream(spark, store, checkpoint, data_dir, source, max_files_per_trigger)
+    return read_run_history(spark, store).select(*SEGMENT_COLUMNS)
+
+
 def _read_ticks(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
     """Increment folders of one store, read as one table partitioned by ``inc`` and ``day``."""
     return (spark.read.option("basePath", f"{root}/ticks").schema(f"{STORED_SCHEMA}, inc string")

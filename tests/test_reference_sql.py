@@ -51,6 +51,7 @@ CASES = [
     ("stream_alarms", ingest.stream_alarms, alarms_sql.MATCH_ALARMS_SQL, False),
     ("price_series", runs.price_series, runs_sql.PRICE_SERIES_ALL_SQL, True),
     ("run_history_store", run_history.run_history_store, runs_sql.SEGMENTED_TICKS_SQL, False),
+    ("stream_run_history", run_history.stream_run_history, runs_sql.SEGMENTED_TICKS_SQL, False),
 ]
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, segment_brute_force, ts
+from helpers import arrive, assert_same_rows, segment_brute_force, stage, ts
 from marketpulse.operators import runs
 from marketpulse.plans import run_history as RH
 from marketpulse.plans import runs as plans
@@ -92,7 +92,7 @@ def test_unfinished_increment_is_ignored_and_redone(spark, scratch):
     store = f"{scratch}/store"
     RH.update_run_history(spark, write_log(spark, f"{scratch}/a", ROWS[:9]), store)
     # A run that died after writing its ticks but before its log row: the folder is never read.
-    orphan = RH.runs.segment_runs(tick_frame(spark, ROWS[9:])).withColumn("day", F.lit(None).cast("date"))
+    orphan = runs.segment_runs(tick_frame(spark, ROWS[9:])).withColumn("day", F.lit(None).cast("date"))
     orphan.write.partitionBy("day").parquet(f"{store}/ticks/inc=000000002-abandoned")
     assert RH.update_run_history(spark, write_log(spark, f"{scratch}/b", ROWS), store) == 2
     assert_matches(stored(spark, store), brute(ROWS))
@@ -122,3 +122,32 @@ def test_registered_store_equals_segment_runs(spark, odd):
     got = RH.run_history_store(spark, odd).toPandas()
     expected = runs.segment_runs(spark.read.parquet(f"{odd}/tick_log.parquet")).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_stream_across_restart_matches_one_pass(spark, scratch):
+    staged, watched, store, ckpt = (f"{scratch}/{n}" for n in ("staged", "in", "store", "checkpoint"))
+    stage([tick_frame(spark, ROWS[:7]), tick_frame(spark, ROWS[7:13]), tick_frame(spark, ROWS[13:])], staged)
+    arrive(spark, staged, watched, [0, 1])
+    RH.start_run_history_stream(spark, store, ckpt, source=watched, max_files_per_trigger=1, rows_per_chunk=2)
+    assert len(RH.increments(spark, store)) == 2
+    # Stop, then restart on the same checkpoint after the last file arrives.
+    arrive(spark, staged, watched, [2])
+    RH.start_run_history_stream(spark, store, ckpt, source=watched, max_files_per_trigger=1, rows_per_chunk=2)
+    assert [r["batch_id"] for r in RH.increments(spark, store)] == [0, 1, 2]
+    assert_matches(stored(spark, store), brute(ROWS))
+
+
+def test_replayed_micro_batch_adds_nothing(spark, scratch):
+    store = f"{scratch}/store"
+    write = RH.run_history_batch_writer(store)
+    write(tick_frame(spark, ROWS[:9]), 0)
+    write(tick_frame(spark, ROWS[:9]), 0)
+    write(tick_frame(spark, ROWS[9:]), 1)
+    assert len(RH.increments(spark, store)) == 2
+    assert_matches(stored(spark, store), brute(ROWS))
+
+
+def test_registered_stream_equals_segment_runs(spark, odd):
+    got = RH.stream_run_history(spark, odd).toPandas()
+    expected = runs.segment_runs(spark.read.parquet(f"{odd}/tick_log.parquet")).toPandas()
+    assert_same_rows(got, expected)
