@@ -6,17 +6,18 @@ an update reads only the ticks that arrived since the last update (``seq``
 above the last one taken, which Parquet row-group statistics skip to), numbers
 them on from each asset's saved state with :func:`operators.runs.segment_runs`,
 appends them partitioned by UTC ``day``, and saves the new state.  Reports then
-read only the days of their window.
+list and read only the day folders of their window, however long the store grows.
 
-Layout below the store folder, all written once and never changed::
+Layout below the store folder; files are added, never changed::
 
-    ticks/inc=<n>-<id>/day=<date>/...   stamped ticks of increment n
+    ticks/day=<date>/inc=<n>-<id>/...   stamped ticks of increment n dated that day
     state/inc=<n>-<id>/...              per-asset state after increment n
-    log/version=<n>-<id>/...            one row naming both folders and the seq range
+    log/version=<n>-<id>/...            one row naming the increment's tag, state folder and seq range
 
-An increment counts only once its log row is committed, so a run that dies
-part-way leaves unreferenced folders and the next run starts that increment
-again.  One writer at a time per store.
+An increment counts only once its log row is committed: readers keep only
+``inc`` values named by committed log rows, so a run that dies part-way leaves
+files that are never read, and the next run starts that increment again.
+One writer at a time per store.
 
 The store can also be fed by a stream (:func:`start_run_history_stream`):
 each micro-batch becomes one increment, numbered with the same distributed
@@ -25,6 +26,7 @@ scan, so an asset that is hot within a micro-batch is still split over tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,14 +43,17 @@ SEGMENT_COLUMNS = ["seq", "asset_id", "updated_at", "price", "group_id", "is_lat
 STORED_SCHEMA = ("seq long, asset_id string, updated_at timestamp, price double, group_id long, "
                  "is_late boolean, day date")
 STATE_SCHEMA = "asset_id string, last_at timestamp, last_price double, group_id long"
-LOG_SCHEMA = ("increment long, after_seq long, through_seq long, ticks_dir string, state_dir string, "
-              "batch_id long")
+LOG_SCHEMA = "increment long, after_seq long, through_seq long, tag string, state_dir string, batch_id long"
 
 
 def _log_dir(store: str) -> str:
     return f"{store.rstrip('/')}/log"
 
 
+def _ticks_root(store: str) -> str:
+    return f"{store.rstrip('/')}/ticks"
+
+
 def increments(spark: SparkSession, store: str) -> list:
     """Committed increments, oldest first: one small row each (folder names and seq range)."""
     versions = sinks.committed_versions(spark, _log_dir(store))
@@ -86,15 +91,15 @@ def append_increment(spark: SparkSession, store: str, done: list, batch: DataFra
     """Number ``batch`` on from the last increment's state and commit it as the next increment."""
     n = len(done) + 1
     seed = spark.read.schema(STATE_SCHEMA).parquet(done[-1]["state_dir"]) if done else None
-    root = store.rstrip("/")
     tag = f"{n:09d}-{uuid.uuid4().hex[:12]}"
-    ticks_dir, state_dir = f"{root}/ticks/inc={tag}", f"{root}/state/inc={tag}"
-    stamped = runs.segment_runs(batch, rows_per_chunk, seed).withColumn("day", times.utc_date("updated_at"))
-    sinks.write_table(stamped, ticks_dir, partition_by=["day"])
+    state_dir = f"{store.rstrip('/')}/state/inc={tag}"
+    stamped = (runs.segment_runs(batch, rows_per_chunk, seed)
+               .withColumn("day", times.utc_date("updated_at")).withColumn("inc", F.lit(tag)))
+    sinks.append_table(stamped, _ticks_root(store), partition_by=["day", "inc"])
     # The state is computed from the stored rows, so it agrees with them exactly.
-    written = _read_ticks(spark, root, [ticks_dir]).select(*SEGMENT_COLUMNS)
+    written = _read_ticks(spark, store, _increment_dirs(spark, store, tag)).select(*SEGMENT_COLUMNS)
     sinks.write_table(runs.run_state(written, seed), state_dir)
-    entry = spark.createDataFrame([(n, after, through, ticks_dir, state_dir, batch_id)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(n, after, through, tag, state_dir, batch_id)], LOG_SCHEMA)
     sinks.write_table(entry.coalesce(1), f"{_log_dir(store)}/{sinks.VERSION_PREFIX}{n:09d}-{tag}")
     return n
 
@@ -142,31 +147,55 @@ def stream_run_history(spark: SparkSession, data_dir: str, work_dir: str | None
     return read_run_history(spark, store).select(*SEGMENT_COLUMNS)
 
 
-def _read_ticks(spark: SparkSession, root: str, dirs: list[str]) -> DataFrame:
-    """Increment folders of one store, read as one table partitioned by ``inc`` and ``day``."""
-    return (spark.read.option("basePath", f"{root}/ticks").schema(f"{STORED_SCHEMA}, inc string")
-            .parquet(*dirs))
+def _increment_dirs(spark: SparkSession, store: str, tag: str) -> list[str]:
+    """The ``day=*/inc=<tag>`` folders one increment wrote (one glob over the day folders)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{_ticks_root(store)}/day=*/inc={tag}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return [str(st.getPath().toString()) for st in found] if found is not None else []
+
+
+def _read_ticks(spark: SparkSession, store: str, paths: list[str]) -> DataFrame:
+    """Folders below ``ticks/``, read as one table partitioned by ``day`` and ``inc``."""
+    schema = f"{STORED_SCHEMA}, inc string"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", _ticks_root(store)).schema(schema).parquet(*paths)
 
 
-def read_run_history(spark: SparkSession, store: str, days: tuple[Column, Column] | None = None) -> DataFrame:
+def _days_between(first: str, last: str) -> list[str]:
+    d, end, out = dt.date.fromisoformat(first), dt.date.fromisoformat(last), []
+    while d <= end:
+        out.append(d.isoformat())
+        d += dt.timedelta(days=1)
+    return out
+
+
+def read_run_history(spark: SparkSession, store: str, days: tuple[str, str] | None = None) -> DataFrame:
     """The stored stamped ticks (``SEGMENT_COLUMNS`` plus ``day``) of every committed increment.
 
-    ``days`` (first, last) keeps only those UTC days; the filter is on the
-    partition column, so other days' files are never listed or read.
+    ``days`` (first, last, as ``YYYY-MM-DD``) lists and reads only those UTC
+    day folders.  Rows of increments without a committed log row are left out
+    by a filter on the ``inc`` partition column.
     """
-    done = increments(spark, store)
-    if not done:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    df = _read_ticks(spark, store.rstrip("/"), [r["ticks_dir"] for r in done]).select(*SEGMENT_COLUMNS, "day")
+    tags = [r["tag"] for r in increments(spark, store)]
+    root = _ticks_root(store)
+    if days is None:
+        paths = [root] if tags and sinks.path_exists(spark, root) else []
+    else:
+        paths = [p for p in (f"{root}/day={d}" for d in _days_between(*days)) if tags and sinks.path_exists(spark, p)]
+    df = _read_ticks(spark, store, paths).where(F.col("inc").isin(tags))
     if days is not None:
-        df = df.where((F.col("day") >= days[0]) & (F.col("day") <= days[1]))
-    return df
+        df = df.where(F.col("day").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
+    return df.select(*SEGMENT_COLUMNS, "day")
 
 
 def window_ticks(spark: SparkSession, store: str, as_of: Column, hours: float) -> DataFrame:
     """Stored stamped ticks with ``as_of - hours <= updated_at < as_of``, reading only those days."""
     start = times.hours_before(as_of, hours)
-    df = read_run_history(spark, store, (times.utc_date(start), times.utc_date(as_of)))
+    bounds = spark.range(1).select(times.utc_date(start).cast("string"), times.utc_date(as_of).cast("string")).first()
+    df = read_run_history(spark, store, (bounds[0], bounds[1]))
     return runs.in_window(df, as_of, hours).select(*SEGMENT_COLUMNS)
 
 

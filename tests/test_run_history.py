@@ -92,8 +92,9 @@ def test_unfinished_increment_is_ignored_and_redone(spark, scratch):
     store = f"{scratch}/store"
     RH.update_run_history(spark, write_log(spark, f"{scratch}/a", ROWS[:9]), store)
     # A run that died after writing its ticks but before its log row: the folder is never read.
-    orphan = runs.segment_runs(tick_frame(spark, ROWS[9:])).withColumn("day", F.lit(None).cast("date"))
-    orphan.write.partitionBy("day").parquet(f"{store}/ticks/inc=000000002-abandoned")
+    orphan = (runs.segment_runs(tick_frame(spark, ROWS[9:]))
+              .withColumn("day", F.to_date("updated_at")).withColumn("inc", F.lit("000000002-abandoned")))
+    orphan.write.mode("append").partitionBy("day", "inc").parquet(f"{store}/ticks")
     assert RH.update_run_history(spark, write_log(spark, f"{scratch}/b", ROWS), store) == 2
     assert_matches(stored(spark, store), brute(ROWS))
 
