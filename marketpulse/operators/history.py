@@ -18,6 +18,18 @@ def dedupe_ticks(ticks: DataFrame) -> DataFrame:
                     times.utc_date("updated_at").alias("day"), "n_copies")
 
 
+def asset_extent(ticks: DataFrame) -> DataFrame:
+    """One row per asset with stored ticks: how many, and the first and last tick time.
+
+    One aggregate with map-side partial counts, so a busy asset is combined
+    before the shuffle.
+    """
+    return (ticks.where(F.col("asset_id").isNotNull())
+            .groupBy("asset_id")
+            .agg(F.count(F.lit(1)).alias("n_ticks"), F.min("updated_at").alias("first_at"),
+                 F.max("updated_at").alias("last_at")))
+
+
 def hourly_candles(deduped: DataFrame) -> DataFrame:
     """Open, high, low, close and tick count per asset and UTC hour (priced ticks only).
 

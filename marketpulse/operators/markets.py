@@ -89,6 +89,18 @@ def exchange_prices(quotes: DataFrame, exchanges: DataFrame) -> DataFrame:
         "poll_id", "exchange_id", "display_name", "base_asset", "quote_asset", "price_unconverted", "updated_at")
 
 
+def price_columns(matrix: DataFrame, exchange_ids: list[str]) -> DataFrame:
+    """Matrix rows with one ``<exchange>_price`` column per given exchange, 0 when it has no price.
+
+    For consumers that want flat columns instead of the ``prices`` map.  Column
+    names are fixed when the plan is built, so the exchanges are an explicit
+    list (for example from configuration), not read from the data.
+    """
+    cols = [F.coalesce(F.try_element_at(F.col("prices"), F.lit(e)), F.lit(0.0)).alias(f"{e}_price")
+            for e in exchange_ids]
+    return matrix.select(*MATRIX_KEYS, "updated_at", *cols)
+
+
 def invert_prices(matrix: DataFrame) -> DataFrame:
     """Reciprocal prices per matrix row, labels unchanged."""
     return matrix.select(*MATRIX_KEYS, "updated_at", P.inverted(F.col("prices")).alias("inverse_prices"))

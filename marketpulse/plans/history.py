@@ -33,6 +33,11 @@ def scan_tick_range(spark: SparkSession, data_dir: str, from_ts: str = "2025-03-
     return t.where((F.col("updated_at") >= times.utc_literal(from_ts)) & (F.col("updated_at") < times.utc_literal(to_ts)))
 
 
+def distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset that has stored ticks, with its tick count and the time span they cover."""
+    return H.asset_extent(tables.ticks(spark, data_dir))
+
+
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low, close and count per asset over the de-duplicated ticks."""
     return H.hourly_candles(H.dedupe_ticks(tables.ticks(spark, data_dir)))

@@ -12,6 +12,11 @@ SELECT seq, asset_id, name, price, updated_at, {UTC_DAY} AS day, n_copies FROM (
 ) x WHERE rn = 1
 """
 
+DISTINCT_ASSETS_SQL = """
+SELECT asset_id, count(*) AS n_ticks, min(updated_at) AS first_at, max(updated_at) AS last_at
+FROM tick_log WHERE asset_id IS NOT NULL GROUP BY asset_id
+"""
+
 SCAN_TICK_RANGE_SQL = """
 SELECT seq, asset_id, name, price, updated_at FROM tick_log
 WHERE updated_at >= TIMESTAMPTZ '2025-03-02 00:00:00+00' AND updated_at < TIMESTAMPTZ '2025-03-03 00:00:00+00'

@@ -62,6 +62,16 @@ def test_best_exchange_and_spread(matrix):
     assert (spread[("BBB", "USDT")]["low_exchange"], spread[("BBB", "USDT")]["high_exchange"]) == ("X", "X")
 
 
+def test_price_columns_spread_the_map(matrix):
+    # W is not listed, so it has no entry in the map and reads as 0 like any missing exchange.
+    cols = by_pair(M.price_columns(matrix, ["X", "Y", "W"]))
+    assert M.price_columns(matrix, ["X", "Y", "W"]).columns == [
+        "poll_id", "base_asset", "quote_asset", "updated_at", "X_price", "Y_price", "W_price"]
+    assert (cols[("AAA", "USDT")]["X_price"], cols[("AAA", "USDT")]["Y_price"]) == (100.0, 125.0)
+    assert cols[("AAA", "USDT")]["W_price"] == 0.0
+    assert cols[("AAA", "EUR")]["X_price"] == 0.0
+
+
 def test_no_positive_price_gives_empty_venue(spark, exchanges):
     m = M.price_matrix(quotes(spark, [("X", "CCC", "USDT", 0.0, "2024-01-01 10:00")]), exchanges)
     row = M.best_exchange(m).first()

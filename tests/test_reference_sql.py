@@ -32,6 +32,7 @@ CASES = [
     ("snapshot_quality_report", assets.snapshot_quality_report, assets_sql.SNAPSHOT_QUALITY_REPORT_SQL, False),
     ("dedupe_tick_history", history.dedupe_tick_history, history_sql.DEDUPE_TICK_HISTORY_SQL, False),
     ("scan_tick_range", history.scan_tick_range, history_sql.SCAN_TICK_RANGE_SQL, False),
+    ("distinct_assets", history.distinct_assets, history_sql.DISTINCT_ASSETS_SQL, False),
     ("hourly_candles", history.hourly_candles, history_sql.HOURLY_CANDLES_SQL, False),
     ("tick_quality_report", history.tick_quality_report, history_sql.TICK_QUALITY_REPORT_SQL, False),
     ("upsert_holdings", portfolio.upsert_holdings, portfolio_sql.UPSERT_HOLDINGS_SQL, False),
