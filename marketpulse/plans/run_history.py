@@ -54,12 +54,34 @@ def _ticks_root(store: str) -> str:
     return f"{store.rstrip('/')}/ticks"
 
 
+# Every this many increments the log rows so far are also written as one folded version.
+FOLD_EVERY = 64
+FOLD_SUFFIX = "-all"
+
+
+def _version_number(name: str) -> int:
+    return int(name[len(sinks.VERSION_PREFIX):len(sinks.VERSION_PREFIX) + 9])
+
+
 def increments(spark: SparkSession, store: str) -> list:
-    """Committed increments, oldest first: one small row each (folder names and seq range)."""
-    versions = sinks.committed_versions(spark, _log_dir(store))
-    if not versions:
+    """Committed increments, oldest first: one small row each (tag, state folder and seq range).
+
+    Reads the newest committed folded version and the single log rows after it,
+    so the work stays bounded however many increments the store holds.
+    """
+    log = _log_dir(store)
+    names = sinks.version_names(spark, log)
+
+    def committed(version: str) -> bool:
+        return sinks.path_exists(spark, f"{log}/{version}/_SUCCESS")
+
+    base = next((v for v in reversed(names) if v.endswith(FOLD_SUFFIX) and committed(v)), None)
+    after = _version_number(base) if base else 0
+    chosen = ([base] if base else []) + [v for v in names if not v.endswith(FOLD_SUFFIX)
+                                         and _version_number(v) > after and committed(v)]
+    if not chosen:
         return []
-    rows = spark.read.schema(LOG_SCHEMA).parquet(*[f"{_log_dir(store)}/{v}" for v in versions]).collect()
+    rows = spark.read.schema(LOG_SCHEMA).parquet(*[f"{log}/{v}" for v in chosen]).collect()
     first = {}
     for r in sorted(rows, key=lambda r: r["increment"]):
         first.setdefault(r["increment"], r)
@@ -99,8 +121,12 @@ def append_increment(spark: SparkSession, store: str, done: list, batch: DataFra
     # The state is computed from the stored rows, so it agrees with them exactly.
     written = _read_ticks(spark, store, _increment_dirs(spark, store, tag)).select(*SEGMENT_COLUMNS)
     sinks.write_table(runs.run_state(written, seed), state_dir)
-    entry = spark.createDataFrame([(n, after, through, tag, state_dir, batch_id)], LOG_SCHEMA)
+    row = (n, after, through, tag, state_dir, batch_id)
+    entry = spark.createDataFrame([row], LOG_SCHEMA)
     sinks.write_table(entry.coalesce(1), f"{_log_dir(store)}/{sinks.VERSION_PREFIX}{n:09d}-{tag}")
+    if n % FOLD_EVERY == 0:
+        folded = spark.createDataFrame([tuple(r) for r in done] + [row], LOG_SCHEMA)
+        sinks.write_table(folded.coalesce(1), f"{_log_dir(store)}/{sinks.VERSION_PREFIX}{n:09d}-{tag}{FOLD_SUFFIX}")
     return n
 
 

@@ -59,6 +59,15 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(names)
 
 
+def version_names(spark: SparkSession, table: str) -> list[str]:
+    """Names of all version folders of ``table``, committed or not, sorted (one listing, no marker checks)."""
+    fs, hpath = _fs(spark, table)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX))
+
+
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write a new complete version of ``table``; readers see it once it commits."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

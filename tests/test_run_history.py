@@ -11,6 +11,7 @@ from helpers import arrive, assert_same_rows, segment_brute_force, stage, ts
 from marketpulse.operators import runs
 from marketpulse.plans import run_history as RH
 from marketpulse.plans import runs as plans
+from marketpulse.sources import sinks
 
 TICK_SCHEMA = "seq long, asset_id string, name string, price double, updated_at timestamp"
 
@@ -152,3 +153,15 @@ def test_registered_stream_equals_segment_runs(spark, odd):
     got = RH.stream_run_history(spark, odd).toPandas()
     expected = runs.segment_runs(spark.read.parquet(f"{odd}/tick_log.parquet")).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_folded_log_gives_the_same_increments(spark, scratch, monkeypatch):
+    monkeypatch.setattr(RH, "FOLD_EVERY", 2)
+    store = f"{scratch}/store"
+    for i, cut in enumerate([5, 9, 13, 17, 17]):
+        RH.update_run_history(spark, write_log(spark, f"{scratch}/log{i}", ROWS[:cut]), store)
+    folds = [v for v in sinks.version_names(spark, f"{store}/log") if v.endswith(RH.FOLD_SUFFIX)]
+    assert len(folds) == 2
+    assert [r["increment"] for r in RH.increments(spark, store)] == [1, 2, 3, 4]
+    assert [r["through_seq"] for r in RH.increments(spark, store)] == [5, 9, 13, 17]
+    assert_matches(stored(spark, store), brute(ROWS))
