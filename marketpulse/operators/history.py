@@ -10,12 +10,25 @@ from marketpulse.functions import times
 TICK_VIEW = ["seq", "asset_id", "name", "price", "updated_at"]
 
 
-def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One tick per ``(asset_id, updated_at)``: the first arrival, with the copy count and UTC day."""
+def dedupe_ticks(ticks: DataFrame, day_buckets: int | None = None) -> DataFrame:
+    """One tick per ``(asset_id, updated_at)``: the first arrival, with the copy count and UTC day.
+
+    With ``day_buckets`` the rows are range-partitioned on ``(day, bucket)``
+    before grouping, the bucket being a hash of the key; the grouping reuses
+    that partitioning, so there is still one shuffle.  Each task then holds a
+    contiguous stretch of one or two days (a busy day spread over many
+    buckets), which keeps a day-partitioned write to a few files per day
+    instead of one file per task and day.
+    """
     first = F.min_by(F.struct("seq", "name", "price"), F.col("seq"))
-    g = ticks.groupBy("asset_id", "updated_at").agg(first.alias("r"), F.count(F.lit(1)).alias("n_copies"))
-    return g.select("r.seq", "asset_id", "r.name", "r.price", "updated_at",
-                    times.utc_date("updated_at").alias("day"), "n_copies")
+    t = ticks.withColumn("day", times.utc_date("updated_at"))
+    keys = ["asset_id", "updated_at", "day"]
+    if day_buckets:
+        t = (t.withColumn("_bucket", F.pmod(F.xxhash64("asset_id", "updated_at"), F.lit(day_buckets)))
+             .repartitionByRange("day", "_bucket"))
+        keys = ["day", "_bucket", "asset_id", "updated_at"]
+    g = t.groupBy(*keys).agg(first.alias("r"), F.count(F.lit(1)).alias("n_copies"))
+    return g.select("r.seq", "asset_id", "r.name", "r.price", "updated_at", "day", "n_copies")
 
 
 def asset_extent(ticks: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from marketpulse.sources import sinks, tables
 
 DEDUPED_COLUMNS = ["seq", "asset_id", "name", "price", "updated_at", "day", "n_copies"]
 
+# Hash buckets per day for the compacted write: enough that a busy day splits over many tasks.
+DAY_BUCKETS = 1024
+
 
 def dedupe_tick_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compact the history to one tick per asset and time, the first arrival winning.
@@ -22,7 +25,8 @@ def dedupe_tick_history(spark: SparkSession, data_dir: str, target: str | None =
     old version is left in place for retention to remove.
     """
     target = target or session.fresh_dir(spark, "tick_history")
-    sinks.write_version(H.dedupe_ticks(tables.ticks(spark, data_dir)), target, partition_by=["day"])
+    deduped = H.dedupe_ticks(tables.ticks(spark, data_dir), day_buckets=DAY_BUCKETS)
+    sinks.write_version(deduped, target, partition_by=["day"])
     return sinks.read_current(spark, target).select(*DEDUPED_COLUMNS)
 
 

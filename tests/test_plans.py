@@ -37,3 +37,18 @@ def test_price_matrix_shuffles_quotes_once(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(portfolio.value_ticks(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,asset_id:string,price:double,updated_at:timestamp>" in text
+
+
+def test_compaction_clusters_days_with_one_shuffle(spark, sf001):
+    from marketpulse.operators import history as H
+    from marketpulse.sources import tables
+
+    deduped = H.dedupe_ticks(tables.ticks(spark, sf001), day_buckets=64)
+    text = plan_text(deduped)
+    assert text.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in text
+    # Tasks hold contiguous stretches of days, so a day-partitioned write makes at most
+    # one file per day plus one per task boundary, not one per task and day.
+    days_per_task = [n for n in deduped.rdd.mapPartitions(lambda rows: [len({r["day"] for r in rows})]).collect()
+                     if n]
+    n_days = deduped.select("day").distinct().count()
+    assert sum(days_per_task) <= n_days + len(days_per_task) - 1
