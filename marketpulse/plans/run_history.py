@@ -117,7 +117,8 @@ def append_increment(spark: SparkSession, store: str, done: list, batch: DataFra
     state_dir = f"{store.rstrip('/')}/state/inc={tag}"
     stamped = (runs.segment_runs(batch, rows_per_chunk, seed)
                .withColumn("day", times.utc_date("updated_at")).withColumn("inc", F.lit(tag)))
-    sinks.append_table(stamped, _ticks_root(store), partition_by=["day", "inc"])
+    sinks.append_table(sinks.cluster_by_day(stamped, ["asset_id", "seq"]), _ticks_root(store),
+                       partition_by=["day", "inc"])
     # The state is computed from the stored rows, so it agrees with them exactly.
     written = _read_ticks(spark, store, _increment_dirs(spark, store, tag)).select(*SEGMENT_COLUMNS)
     sinks.write_table(runs.run_state(written, seed), state_dir)

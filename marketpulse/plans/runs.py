@@ -32,11 +32,12 @@ def segment_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Number every asset's runs over the stored history and store the result.
 
     Writes the stamped ticks partitioned by UTC ``day`` to ``out_dir`` (a new
-    folder under the checkpoint root by default) and returns the stored rows.
+    folder under the checkpoint root by default), clustered so each day is a
+    few files, and returns the stored rows.
     """
     out_dir = out_dir or session.fresh_dir(spark, "segmented_ticks")
     stamped = segmented_ticks(spark, data_dir, rows_per_chunk).withColumn("day", times.utc_date("updated_at"))
-    sinks.write_table(stamped, out_dir, partition_by=["day"])
+    sinks.write_table(sinks.cluster_by_day(stamped, ["asset_id", "seq"]), out_dir, partition_by=["day"])
     return spark.read.parquet(out_dir).select(*SEGMENT_COLUMNS)
 
 

@@ -11,6 +11,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -26,6 +27,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def cluster_by_day(df: DataFrame, key: list[str], buckets: int = 1024, day: str = "day") -> DataFrame:
+    """Range-partition rows on ``(day, hash bucket of key)`` before a day-partitioned write.
+
+    Writing straight from a shuffle on another key makes one file per task and
+    day.  After this one shuffle each task holds a contiguous stretch of days,
+    while a busy day still spreads over many buckets and tasks.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    return df.withColumn("_bucket", bucket).repartitionByRange(day, "_bucket").drop("_bucket")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a folder that must not exist yet."""
     writer = df.write.mode("errorifexists")

@@ -52,3 +52,24 @@ def test_compaction_clusters_days_with_one_shuffle(spark, sf001):
                      if n]
     n_days = deduped.select("day").distinct().count()
     assert sum(days_per_task) <= n_days + len(days_per_task) - 1
+
+
+def test_cluster_by_day_gives_contiguous_days(spark, sf001):
+    from marketpulse.functions import times
+    from marketpulse.sources import sinks, tables
+
+    ticks = tables.ticks(spark, sf001).withColumn("day", times.utc_date("updated_at"))
+    clustered = sinks.cluster_by_day(ticks.repartition(8, "asset_id"), ["asset_id", "seq"], buckets=16)
+    assert plan_text(clustered).count("Exchange rangepartitioning") == 1
+    assert clustered.columns == ticks.columns and clustered.count() == ticks.count()
+    # Keep the four range partitions apart (adaptive execution would merge them at this size).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = [s for s in clustered.rdd.mapPartitions(
+            lambda rows: [sorted({r["day"] for r in rows})]).collect() if s]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spans) > 1
+    # Stretches may share an edge day but never interleave.
+    for a, b in zip(spans, spans[1:]):
+        assert a[-1] <= b[0]
