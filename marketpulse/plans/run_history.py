@@ -137,7 +137,8 @@ def run_history_batch_writer(store: str, rows_per_chunk: int = DEFAULT_ROWS_PER_
     Ticks are numbered in micro-batch order, then ``seq`` order within a
     batch.  The log row records the batch id, so a batch replayed after a
     restart finds its increment committed and adds nothing; a batch that
-    stopped before its log row is numbered again from the same state.
+    stopped before its log row is numbered again from the same state.  Feed a
+    store from one stream checkpoint only, since batch ids belong to it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.functions import times
+from marketpulse.functions.scans import DEFAULT_ROWS_PER_CHUNK
 from marketpulse.operators import alarms as AL
+from marketpulse.plans import run_history
 from marketpulse.sources import feed, sinks, tables
 from marketpulse.streaming.common import job_dirs, parquet_stream, run
 
@@ -53,6 +55,25 @@ def tick_batch_writer(history: str, quarantine: str):
     return write
 
 
+def tick_runs_batch_writer(history: str, quarantine: str, store: str,
+                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+    """``foreachBatch`` function storing new ticks, as :func:`tick_batch_writer` does, and numbering runs.
+
+    Every valid tick message of the batch, re-sent copies included (they are
+    late), is added to a run-history store as one increment keyed by the batch
+    id.  Both writes are safe to replay, so a restart repeats neither.
+    """
+    store_ticks = tick_batch_writer(history, quarantine)
+    number = run_history.run_history_batch_writer(store, rows_per_chunk)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_ticks(batch, batch_id)
+        valid = feed.decode_ticks(batch).where(F.col("valid")).select(*feed.TICK_COLUMNS)
+        number(valid, batch_id)
+
+    return write
+
+
 def matrix_batch_writer(history: str, quarantine: str, alarms_path: str | None = None,
                         alerts: str | None = None, alert_topic: str | None = None):
     """``foreachBatch`` function storing new pair rows; with alarms, raising their alerts first.
@@ -106,6 +127,15 @@ def start_tick_ingest(spark: SparkSession, history: str, quarantine: str, checkp
     return run(writer, once)
 
 
+def start_tick_run_ingest(spark: SparkSession, history: str, quarantine: str, store: str, checkpoint: str,
+                          data_dir: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None, once: bool = True):
+    stream = _messages_stream(spark, data_dir, source, feed.TICK_TOPIC, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(tick_runs_batch_writer(history, quarantine, store)).option(
+        "checkpointLocation", checkpoint)
+    return run(writer, once)
+
+
 def start_matrix_ingest(spark: SparkSession, history: str, quarantine: str, checkpoint: str,
                         data_dir: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None, once: bool = True,
@@ -125,6 +155,26 @@ def ingest_tick_messages(spark: SparkSession, data_dir: str, work_dir: str | Non
     return sinks.read_or_empty(spark, d["history"], TICK_SCHEMA).select(*feed.TICK_COLUMNS)
 
 
+def tick_stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream tick messages once into both the de-duplicated tick history and a run-history store.
+
+    Returns the history (the first arrival per asset and time) with each
+    tick's run number and late flag from the store.
+    """
+    names = ("history", "quarantine", "store", "checkpoint")
+    d = job_dirs(spark, "tick_stream_dedupe", *names) if work_dir is None else {
+        n: f"{work_dir}/{n}" for n in names}
+    start_tick_run_ingest(spark, d["history"], d["quarantine"], d["store"], d["checkpoint"], data_dir=data_dir)
+    return numbered_history(spark, d["history"], d["store"])
+
+
+def numbered_history(spark: SparkSession, history: str, store: str) -> DataFrame:
+    """The stored first-arrival ticks with their run number and late flag from the run-history store."""
+    ticks = sinks.read_or_empty(spark, history, TICK_SCHEMA).select(*feed.TICK_COLUMNS)
+    numbered = run_history.read_run_history(spark, store).select("seq", "group_id", "is_late")
+    return ticks.join(numbered, "seq", "left")
+
+
 def ingest_matrix_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the pair messages into the matrix history (one row per new pair and time) and a quarantine."""
     d = job_dirs(spark, "ingest_matrix", "history", "quarantine", "checkpoint") if work_dir is None else {

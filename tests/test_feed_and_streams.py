@@ -10,6 +10,7 @@ from helpers import arrive, assert_same_rows, split_by_seq, stage, ts
 from marketpulse.functions import times
 from marketpulse.operators import assets as A
 from marketpulse.operators import history as H
+from marketpulse.operators import runs
 from marketpulse.plans import assets as asset_plans
 from marketpulse.plans import history as history_plans
 from marketpulse.sources import feed
@@ -83,6 +84,32 @@ def test_ingest_stream_restart_and_replay(spark, sf001, scratch):
     assert set(q) == bad and len(q) == len(bad)
 
 
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_tick_runs_stream_equals_dedupe_plus_numbering(spark, sf001, odd, scratch, which):
+    msgs = spark.read.parquet(f"{sf001 if which == 'sf' else odd}/feed_messages.parquet")
+    staged, watched = f"{scratch}/staged", f"{scratch}/in"
+    stage(split_by_seq(msgs, 3), staged)
+    names = ("history", "quarantine", "store", "ckpt")
+    hist, quar, store, ckpt = (f"{scratch}/{n}" for n in names)
+    arrive(spark, staged, watched, [0])
+    ingest.start_tick_run_ingest(spark, hist, quar, store, ckpt, source=watched, max_files_per_trigger=1)
+    arrive(spark, staged, watched, [1, 2])
+    ingest.start_tick_run_ingest(spark, hist, quar, store, ckpt, source=watched, max_files_per_trigger=1)
+    got = ingest.numbered_history(spark, hist, store)
+    valid = feed.decode_ticks(msgs).where(F.col("valid")).select(*feed.TICK_COLUMNS)
+    numbered = runs.segment_runs(valid).select("seq", "group_id", "is_late")
+    expected = feed.stored_ticks(msgs).join(numbered, "seq", "left")
+    assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+
+
+def test_registered_tick_runs_stream(spark, odd):
+    msgs = spark.read.parquet(f"{odd}/feed_messages.parquet")
+    got = ingest.tick_stream_dedupe(spark, odd)
+    valid = feed.decode_ticks(msgs).where(F.col("valid")).select(*feed.TICK_COLUMNS)
+    expected = feed.stored_ticks(msgs).join(runs.segment_runs(valid).select("seq", "group_id", "is_late"), "seq")
+    assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+
+
 def test_alarm_stream_equals_batch_and_never_repeats(spark, sf001, scratch):
     msgs = spark.read.parquet(f"{sf001}/feed_messages.parquet")
     staged, watched = f"{scratch}/staged", f"{scratch}/in"
