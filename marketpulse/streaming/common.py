@@ -16,17 +16,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   schema: str | None = None) -> DataFrame:
+                   schema: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``.
 
     ``path`` is a folder whose files arrive over time (oldest first), or a
     single Parquet file, which is read as its folder filtered to that name
     (file streams need a folder).  Extra files dropped into the folder later
-    are picked up by the next trigger.
+    are picked up by the next trigger.  A micro-batch takes at most
+    ``max_files_per_trigger`` files or, when that is not given, files up to
+    about ``max_bytes_per_trigger`` bytes (at least one file).
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

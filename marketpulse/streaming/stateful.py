@@ -26,6 +26,10 @@ MATRIX_ROW_SCHEMA = ("poll_id long, base_asset string, quote_asset string, updat
                      "prices map<string,double>")
 PAIR_STATE_SCHEMA = "base_asset string, quote_asset string, poll_id long, updated_at timestamp"
 
+# Per-key state gathers one key's rows of a micro-batch in one group, so the streams that use it
+# cap micro-batches at about this many input bytes unless a file count is given.
+STATE_BATCH_BYTES = 1 << 30
+
 
 def _dirs(spark: SparkSession, job: str, work_dir: str | None, *names: str) -> dict[str, str]:
     if work_dir is None:
@@ -40,8 +44,10 @@ def _source(data_dir: str | None, source: str | None, name: str) -> str:
 # Run numbering -------------------------------------------------------------------------------
 
 def start_segment_stream(spark: SparkSession, out: str, checkpoint: str, data_dir: str | None = None,
-                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True):
-    ticks = parquet_stream(spark, _source(data_dir, source, "tick_log"), max_files_per_trigger)
+                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
+                         max_bytes_per_trigger: int = STATE_BATCH_BYTES):
+    ticks = parquet_stream(spark, _source(data_dir, source, "tick_log"), max_files_per_trigger,
+                           max_bytes_per_trigger=max_bytes_per_trigger)
     stamped = (ticks.where(F.col("price").isNotNull())
                .select("seq", "asset_id", "updated_at", "price")
                .groupBy("asset_id")
@@ -63,8 +69,10 @@ def stream_segment_runs(spark: SparkSession, data_dir: str, work_dir: str | None
 # Asset change feed ---------------------------------------------------------------------------
 
 def start_asset_changes(spark: SparkSession, out: str, checkpoint: str, data_dir: str | None = None,
-                        source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True):
-    snaps = parquet_stream(spark, _source(data_dir, source, "asset_snapshots"), max_files_per_trigger)
+                        source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
+                        max_bytes_per_trigger: int = STATE_BATCH_BYTES):
+    snaps = parquet_stream(spark, _source(data_dir, source, "asset_snapshots"), max_files_per_trigger,
+                           max_bytes_per_trigger=max_bytes_per_trigger)
     fn = SF.change_filter(["poll_id", "updated_at", "name", "price"], "updated_at")
     changed = (snaps.select("poll_id", "asset_id", "name", "price", "updated_at")
                .groupBy("asset_id")
@@ -247,11 +255,12 @@ def tick_messages(passed: DataFrame, start) -> DataFrame:
 
 
 def start_tick_producer(spark: SparkSession, topic: str, checkpoint: str, data_dir: str,
-                        source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True):
+                        source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
+                        max_bytes_per_trigger: int = STATE_BATCH_BYTES):
     snaps_path = _source(data_dir, source, "asset_snapshots")
     start = spark.read.parquet(snaps_path).agg(F.min("polled_at")).first()[0]
     watch = watch_starts(tables.ledger(spark, data_dir))
-    snaps = parquet_stream(spark, snaps_path, max_files_per_trigger)
+    snaps = parquet_stream(spark, snaps_path, max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
     ts = times.parse_iso_utc("updated_at")
     rows = (snaps.withColumn("updated_at", ts).where(F.col("updated_at").isNotNull())
             .join(watch, "asset_id").where(F.col("polled_at") >= F.col("watched_from"))

@@ -136,6 +136,19 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch):
     assert_same_rows(got.toPandas(), runs.segment_runs(ticks).toPandas())
 
 
+def test_stream_byte_cap_splits_batches(spark, sf001, scratch):
+    ticks = spark.read.parquet(f"{sf001}/tick_log.parquet")
+    staged, watched = f"{scratch}/staged", f"{scratch}/in"
+    stage(split_by_seq(ticks, 3), staged)
+    arrive(spark, staged, watched, [0, 1, 2])
+    out, ckpt = f"{scratch}/out", f"{scratch}/checkpoint"
+    # A one-byte cap still takes one whole file per micro-batch.
+    q = stateful.start_segment_stream(spark, out, ckpt, source=watched, max_bytes_per_trigger=1)
+    assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) == 3
+    got = spark.read.parquet(out).select("seq", "asset_id", "updated_at", "price", "group_id", "is_late")
+    assert_same_rows(got.toPandas(), runs.segment_runs(ticks).toPandas())
+
+
 @pytest.mark.parametrize("name,sql", [
     ("segment_runs", runs_sql.SEGMENTED_TICKS_SQL),
     ("run_bounds", runs_sql.RUN_BOUNDS_SQL),
