@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpulse.llm import quality
+from marketpulse.llm import quality, toxicity
 from marketpulse.llm.common import documents, labels
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     return quality.assess(documents(spark, data_dir), labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; a quarter of the ids is held out from learning."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.learn(docs, labels(spark, data_dir), ~held_out)
+    return (toxicity.with_score(docs.select("doc_id", "text"), model, "score")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
