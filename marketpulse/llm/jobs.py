@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm import quality, toxicity
 from marketpulse.llm.common import documents, labels
+from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(docs, labels(spark, data_dir), ~held_out)
     return (toxicity.with_score(docs.select("doc_id", "text"), model, "score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    return group_near_duplicates(documents(spark, data_dir), Similarity(words=3, percent=85))
