@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +49,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's bytes, from ``folder`` or the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None, ridge: float = 1.0,
+                 non_negative: bool = False) -> np.ndarray:
+    """Logistic regression of ``y`` (0 to 1) on ``x`` by Newton steps: the weights, then the bias."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    counts = np.ones(len(x)) if counts is None else counts
+    keep = np.full(x.shape[1], ridge)
+    keep[-1] = 1e-6
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        hessian = (x * (counts * p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(keep)
+        w = w - np.linalg.solve(hessian, x.T @ (counts * (p - y)) + keep * w)
+        if non_negative:
+            w[:-1] = np.maximum(w[:-1], 0)
+    return w

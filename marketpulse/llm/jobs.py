@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import quality, toxicity
+from marketpulse.llm import personal_data, quality, toxicity
 from marketpulse.llm.common import documents, labels
 from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
 
@@ -27,3 +27,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent or more."""
     return group_near_duplicates(documents(spark, data_dir), Similarity(words=3, percent=85))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed kinds, their digest, and all spans."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import free_name, stored
+from marketpulse.llm.common import fit_logistic, free_name, stored
 
 OTHER, END, TARGET, THREAT, NEGATION, REPORT = "x", ".", "y", "t", "n", "r"
 INSULTS = "abc"  # from the strongest evidence to the weakest
@@ -167,20 +167,6 @@ def learn_lexicon(sample: DataFrame, least_documents: int = 5, least_share: floa
     return {p: s for p, s in strength.items() if not any(strength.get(p[:n]) == s for n in range(3, len(p)))}
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps, the bias free of the ridge; pattern weights stay non-negative."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    keep = np.full(x.shape[1], ridge)
-    keep[-1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(keep)
-        w = w - np.linalg.solve(hessian, x.T @ (p - y) + keep * w)
-        w[:-1] = np.maximum(w[:-1], 0)
-    return w
-
-
 def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = 4000) -> Model:
     """Lexicon and pattern weights from at most ``per_class`` labelled documents of each class.
 
@@ -208,7 +194,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_
     x, y = data[:, :-1], data[:, -1]
     if not 0 < y.sum() < len(y):
         return flat
-    weights = _fit(x, y)
+    weights = fit_logistic(x, y, non_negative=True)
     weights[-1] += base - np.log(y.mean() / (1 - y.mean()))  # the sample's classes are balanced, the corpus is not
     return Model(lexicon, tuple(float(w) for w in weights))
 
