@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import personal_data, quality, toxicity
+from marketpulse.llm import packing, personal_data, quality, toxicity
 from marketpulse.llm.common import documents, labels
+from marketpulse.llm.encoders import Vocabulary
 from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
 
 
@@ -34,3 +35,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(documents(spark, data_dir))
     counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 2048."""
+    return packing.pack(documents(spark, data_dir), Vocabulary.load(spark, "byte_bpe_50k.tiktoken"), 2048)
