@@ -12,12 +12,16 @@ from marketpulse.session import fresh_dir
 from marketpulse.sources.tables import table_path
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return table(spark, data_dir, "documents")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "labels"))
+    return table(spark, data_dir, "labels")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

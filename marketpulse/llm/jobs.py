@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import packing, personal_data, quality, toxicity
-from marketpulse.llm.common import documents, labels
+from marketpulse.llm import byte_pairs, packing, personal_data, quality, toxicity, vector_search, web_archives, word_pieces
+from marketpulse.llm.common import documents, labels, table
 from marketpulse.llm.encoders import Vocabulary
 from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
+from marketpulse.session import fresh_dir
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2048."""
     return packing.pack(documents(spark, data_dir), Vocabulary.load(spark, "byte_bpe_50k.tiktoken"), 2048)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").cast("long"), vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.load(spark, "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.with_ids(documents(spark, data_dir).select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page to web archives and lists the records that are read back."""
+    path = fresh_dir(spark, "web-archives")
+    web_archives.write_archives(table(spark, data_dir, "pages"), path)
+    return web_archives.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return word_pieces.token_counts(documents(spark, data_dir), word_pieces.word_pieces("piece_bpe_32k.model"))
