@@ -1,18 +1,17 @@
 """Byte-level BPE encoding and decoding with a queue of merge ranks.
 
-A pre-token is a linked list of tokens.  Each neighbouring pair that the
-vocabulary can merge waits in the bucket of its rank, and a two-level bitmap
-tells which buckets are filled: finding the lowest set bit on each level gives the
-next rank.  Pairs that an earlier merge changed are skipped when their turn comes.
-The time for a pre-token so grows with its length, however long it is.
+The distinct pre-tokens of a batch form one linked list of tokens.  Each
+neighbouring pair that the vocabulary can merge waits in the bucket of its rank, and a
+two-level bitmap tells which buckets are filled: finding the lowest set bit on each
+level gives the next rank, and all pairs of its bucket merge together.  Pairs that an
+earlier merge changed are skipped.  So the work grows with the text, however
+long a pre-token is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,81 +21,142 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.encoders import SPLIT, Vocabulary, read_ranks
 
-class Encoder(dict):
-    """``encoder[pre_token]`` gives its ids; frequent pre-tokens are worked out once."""
 
-    limit = 500_000
+class RankQueue:
+    """Positions in buckets of ranks; the bucket of the lowest rank comes first.
+
+    ``ranks`` are those of positions 0, 1, ... at the start; a rank of ``size`` or more isn't queued.
+    """
+
+    def __init__(self, ranks: np.ndarray, size: int):
+        self.order = np.argsort(ranks, kind="stable").astype(np.int32)
+        self.bounds = np.searchsorted(ranks[self.order], np.arange(size + 1)).tolist()
+        self.added: dict[int, list[int]] = {}
+        self.opened: set[int] = set()
+        self.filled, self.words = 0, [0] * ((size >> 8) + 1)  # a bit for each filled bucket, and one for each word with a bit
+        for rank in np.flatnonzero(np.diff(self.bounds)).tolist():
+            self._mark(rank)
+
+    def _mark(self, rank: int) -> None:
+        self.words[rank >> 8] |= 1 << (rank & 255)
+        self.filled |= 1 << (rank >> 8)
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        for rank, at in zip(ranks.tolist(), positions.tolist(), strict=True):
+            if rank in self.added:
+                self.added[rank].append(at)
+            else:
+                self.added[rank] = [at]
+                self._mark(rank)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and the positions in its bucket, in order."""
+        high = (self.filled & -self.filled).bit_length() - 1
+        word = self.words[high]
+        rank = (high << 8) + (word & -word).bit_length() - 1
+        self.words[high] = word & (word - 1)
+        if not self.words[high]:
+            self.filled &= self.filled - 1
+        found = self.order[self.bounds[rank]:self.bounds[rank + 1]]
+        if rank in self.added:
+            left = [] if rank in self.opened else found
+            found = np.unique(np.concatenate([left, self.added.pop(rank)]).astype(np.int64))
+        self.opened.add(rank)
+        return rank, found
+
+
+class Encoder:
+    """Encodes texts with the ranks of a vocabulary that has every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        self.words = [0] * ((max(ranks.values()) >> 8) + 1)  # a bit for each rank with a filled bucket, 256 to a word
+        self.ranks, self.size = ranks, max(ranks.values()) + 1
         self.split = regex.compile(SPLIT).findall
-
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merges the pair of lowest rank, the leftmost first, until no pair is in the vocabulary."""
-        end, words, rank_of = len(piece), self.words, self.ranks.get
-        after, before = list(range(1, end + 2)), list(range(-1, end))
-        waits = [rank_of(piece[i:i + 2]) for i in range(end - 1)]  # the rank that each position's pair waits for
-        waits.append(None)
-        buckets: dict[int, list[int]] = {}
-        filled = 0  # a bit for each word that isn't 0
-        changed = range(end - 1)
-        while True:
-            for at in changed:
-                rank = waits[at]
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                else:
-                    buckets[rank] = [at]
-                    words[rank >> 8] |= 1 << (rank & 255)
-                    filled |= 1 << (rank >> 8)
-            if not filled:
-                break
-            high = (filled & -filled).bit_length() - 1
-            word = words[high]
-            rank = (high << 8) + (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                words[high] = word = word & (word - 1)
-                if not word:
-                    filled &= filled - 1
-            if waits[at] != rank:  # an earlier merge changed this pair
-                changed = ()
-                continue
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        parts = [(ranks[t[:i]] * (self.size + 1) + ranks[t[i:]], r) for t, r in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        pairs = np.array(sorted(parts), np.int64).reshape(-1, 2)
+        self.pairs, self.merged = np.append(pairs[:, 0], np.iinfo(np.int64).max), np.append(pairs[:, 1], self.size)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens merged, or ``size`` if the vocabulary doesn't have it."""
+        key = left * np.int64(self.size + 1) + right
+        at = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[at] == key, self.merged[at], self.size)
+
+    def merge(self, text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of ``text`` and where each piece's ids end; ``ends`` tells where the pieces do.
+
+        In a piece the pair of lowest rank merges first, of equal ones the leftmost.
+        """
+        n, raw = len(text), np.frombuffer(text, np.uint8)
+        if not n:
+            return np.zeros(0, np.int32), ends
+        # position n stands for what is before and after a piece; its token is in no pair
+        token = np.append(self.bytes[raw], np.int32(self.size))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        after[ends - 1] = after[n] = n
+        before[np.append(0, ends)] = n
+        table = self.rank_of(np.repeat(self.bytes, 256), np.tile(self.bytes, 256)).astype(np.int32).reshape(256, 256)
+        waits = np.full(n + 1, self.size, np.int32)
+        waits[:n - 1] = table[raw[:-1], raw[1:]]
+        waits[ends - 1] = self.size
+        queue = RankQueue(waits[:n], self.size)
+        starts = np.ones(n, bool)
+        while queue.filled:
+            rank, at = queue.pop()
+            at = waiting = at[waits[at] == rank]
+            if len(at) > 1:  # of pairs that overlap in a row, every other one merges
+                count = np.arange(len(at))
+                first = np.append(True, after[at[:-1]] != at[1:])
+                at = at[(count - np.maximum.accumulate(np.where(first, count, 0))) % 2 == 0]
+            following, left = after[after[at]], before[at]
+            beside = np.append(False, following[:-1] == at[1:]) if len(at) else np.zeros(0, bool)
+            right_rank = self.rank_of(np.full(len(at), rank), token[following])
+            left_rank = self.rank_of(np.where(beside, rank, token[left]), np.full(len(at), rank))
+            sooner = np.flatnonzero((right_rank < rank) | (left_rank < rank))
+            if len(sooner):  # a merge made a pair whose turn is before the rest of this bucket
+                k = int(sooner[0]) + 1
+                later = waiting[waiting > at[k - 1]]
+                queue.push(np.full(len(later), rank), later)
+                at, following, left, beside, right_rank, left_rank = (
+                    x[:k] for x in (at, following, left, beside, right_rank, left_rank))
             gone = after[at]
-            waits[gone] = None
-            after[at] = following = after[gone]
-            before[following] = at
-            waits[at] = rank_of(piece[at:after[following]]) if following < end else None
-            left = before[at]
-            if left < 0:
-                changed = (at,)
-            else:
-                waits[left] = rank_of(piece[left:following])
-                changed = (left, at)
-        ids, at = [], 0
-        while at < end:
-            ids.append(self.ranks[piece[at:after[at]]])
-            at = after[at]
-        return tuple(ids)
-
-    def __missing__(self, pre_token: str) -> tuple[int, ...]:
-        piece = pre_token.encode("utf-8", "surrogatepass")
-        whole = self.ranks.get(piece)
-        ids = self.merge(piece) if whole is None else (whole,)
-        if len(self) >= self.limit:
-            self.clear()
-        if len(piece) < 100:
-            self[pre_token] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split(text))), np.int32)
+            starts[gone], waits[gone] = False, self.size
+            token[at], after[at], before[following] = rank, following, at
+            left = np.where(beside, np.append(n, at[:-1]), left) if len(at) else left
+            waits[at] = right_rank
+            waits[left] = left_rank
+            ranks, places = np.concatenate([right_rank, left_rank]), np.concatenate([at, left])
+            new = ranks < self.size
+            queue.push(ranks[new], places[new])
+        return token[:n][starts], np.cumsum(starts)[ends - 1]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        numbers = _Numbers()
+        split = [np.fromiter(map(numbers.__getitem__, self.split(t)), np.int32) for t in texts]
+        pieces = [p.encode("utf-8", "surrogatepass") for p in numbers]
+        # a pre-token that the vocabulary has is one token, whatever its merges would give
+        whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int32)
+        joined, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces], dtype=np.int64)
+        del pieces  # a batch has some hundred thousand
+        ids, ends = self.merge(joined, ends)
+        first = np.append(0, ends[:-1])
+        ids[first[whole >= 0]] = whole[whole >= 0]
+        counts = np.where(whole >= 0, 1, ends - first)
+        out = []
+        for own in split:
+            n = counts[own]
+            out.append(ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+        return out
+
+
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        value = self[key] = len(self)
+        return value
 
 
 @lru_cache(maxsize=1)
@@ -114,17 +174,17 @@ def with_ids(docs: DataFrame, vocabulary: Vocabulary, column: str = "ids") -> Da
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary.data.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype="object")
+            yield pd.Series(encoder.encode([t or "" for t in texts]), dtype="object")
 
     return docs.withColumn(column, encoded(F.col("text")))
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that token ids stand for; null for null."""
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(vocabulary.data.value).items()}
-        for rows in batches:
-            yield pd.Series([None if r is None else b"".join(map(tokens.__getitem__, r.tolist())) for r in rows], dtype="object")
-
-    return joined(ids)
+    """The bytes that token ids stand for; null for null, or if an id isn't in the vocabulary."""
+    ranks = read_ranks(vocabulary.data.value)
+    tokens = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token.hex()
+    table = F.split(F.lit(",".join(tokens)), ",")  # constant, so Spark works it out once
+    return F.when(F.forall(ids, lambda i: F.coalesce(F.get(table, i), F.lit("")) != ""),
+                  F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")))
