@@ -154,7 +154,8 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 10
     """Each row's chance to be personal data, and each labeler's reliability, by expectation-maximisation.
 
     ``votes`` has 1, -1 or 0 (no opinion).  A labeler is right with one unknown chance, kept between
-    0.55 and 0.99: a labeler is trusted to be better than a coin.
+    0.55 and 0.99: a labeler is trusted to be better than a coin.  Before any vote a candidate is at most
+    as likely personal as not, so that one without evidence isn't taken for personal data.
     """
     right, prior = np.full(votes.shape[1], 0.75), 0.5
     for _ in range(rounds):
@@ -163,7 +164,7 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 10
         agrees = np.where(votes > 0, chance[:, None], 1 - chance[:, None]) * (votes != 0)
         said = ((votes != 0) * counts[:, None]).sum(axis=0)
         right = np.clip(((agrees * counts[:, None]).sum(axis=0) + 1.5) / (said + 2), 0.55, 0.99)
-        prior = float(np.clip((chance * counts).sum() / counts.sum(), 0.05, 0.95))
+        prior = float(np.clip((chance * counts).sum() / counts.sum(), 0.05, 0.5))
     return chance, right
 
 
