@@ -7,8 +7,9 @@ one node throughout, so large groups of copies cost nothing further.
 
 Inside a bucket not every pair is compared.  The member that shares most buckets
 (usually the text that the others were made from) is compared with the rest, and
-links join nodes into components.  Only pairs whose components still differ are
-compared after that.  Every link is confirmed on the full sets.
+links join nodes into components.  After that only nodes whose components still differ
+are compared, and of those only pairs that share one of their rarest shingles, without
+which they can't be similar enough.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -160,6 +161,27 @@ def _sizes_allow(a: Column, b: Column, sim: Similarity) -> Column:
     return 100 * F.least(a, b) >= sim.percent * F.greatest(a, b)
 
 
+def _rare_pairs(nodes: DataFrame, sets: DataFrame, sim: Similarity) -> DataFrame:
+    """Pairs ``a, b`` of ``nodes`` (``node, n, root``) with different roots that may be similar enough; no link is missing.
+
+    All sets are put in one order, the rarest shingles first.  Two sets that have c shingles in common
+    have the first of these at least c places before the end of each, so most pairs of a large group of texts with
+    changes of their own never meet: what they share comes too late.
+    """
+    held = sets.join(nodes, "node").select("node", "n", "root", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("mixed")).where("holders > 1")
+    ordered = (held.join(shared, "shingle").groupBy("node", "n", "root")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "mixed"))).alias("own")))
+    first = ordered.select("node", "n", "root", F.posexplode("own").alias("at", "s"), F.size("own").alias("size")).select(
+        "node", "n", "root", F.col("s.shingle").alias("shingle"), "s.mixed", (F.col("size") - F.col("at")).alias("left"))
+    first = stored(first.where(F.col("mixed") & (100 * F.col("left") >= sim.percent * F.col("n"))).drop("mixed"), "rare-shingles")
+    p, q = first.alias("p"), first.alias("q")
+    enough = (100 + sim.percent) * F.least("p.left", "q.left") >= sim.percent * (F.col("p.n") + F.col("q.n"))
+    return (p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.root") < F.col("q.root"))
+                   & _sizes_allow(F.col("p.n"), F.col("q.n"), sim) & enough)
+            .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct())
+
+
 def linked_nodes(docs: DataFrame, nodes: DataFrame, sim: Similarity) -> DataFrame:
     """``node, root`` for the nodes (``node, n, buckets``) that have a link."""
     placed = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
@@ -185,12 +207,7 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, sim: Similarity) -> DataFram
         now = now.join(open_.select("bucket"), "bucket", "left_semi")
         last = roots is not None and left["pairs"] <= 20 * left["rows"] * parts
         if last:
-            rows = now.join(nodes.select("node", "buckets"), "node")
-            a, b = rows.alias("p"), rows.alias("q")
-            pairs = a.join(b, (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.root") < F.col("q.root"))
-                           & _sizes_allow(F.col("p.n"), F.col("q.n"), sim)
-                           & (F.get(F.array_intersect("p.buckets", "q.buckets"), F.lit(0)) == F.col("p.bucket")))
-            pairs = pairs.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"))
+            pairs = _rare_pairs(now.select("node", "n", "root").distinct(), sets, sim)
         else:
             part = F.pmod(F.xxhash64("node"), F.lit(parts))
             hub = now.groupBy("bucket", part.alias("part")).agg(F.max_by(
