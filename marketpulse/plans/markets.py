@@ -118,15 +118,18 @@ def quotes_by_quote(spark: SparkSession, data_dir: str, quote: str | None = None
 
 def quotes_by_pair(spark: SparkSession, data_dir: str, base: str | None = None, quote: str | None = None,
                    poll_id: int | None = None) -> DataFrame:
-    """One poll's distinct quotes for one pair, with their count (default: the most quoted pair)."""
+    """One poll's distinct quotes for one pair, with their count.
+
+    A side that is not given is that of the most quoted pair among those with the other side.
+    """
     q = _poll_quotes(spark, data_dir, poll_id)
+    for side, value in (("base_asset", base), ("quote_asset", quote)):
+        if value is not None:
+            q = q.where(F.col(side) == F.lit(value))
     if base is None or quote is None:
         top = _most_quoted(q, ["base_asset", "quote_asset"])
-        b, c = top["base_asset"], top["quote_asset"]
-    else:
-        b, c = F.lit(base), F.lit(quote)
-    return _with_count(q.where((F.col("base_asset") == b) & (F.col("quote_asset") == c)),
-                       ["exchange_id", "price", "updated_at"])
+        q = q.where((F.col("base_asset") == top["base_asset"]) & (F.col("quote_asset") == top["quote_asset"]))
+    return _with_count(q, ["exchange_id", "price", "updated_at"])
 
 
 def exchange_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

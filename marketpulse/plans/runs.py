@@ -164,11 +164,12 @@ def price_series(spark: SparkSession, data_dir: str, asset_id: str | None = None
                  hours: float = 24) -> DataFrame:
     """One asset's ticks over a trailing window in time order, with an ``HH:mm`` label.
 
-    With no ``asset_id`` every asset's series is returned, in the same order.
+    Without ``asset_id``, the asset with most stored prices is used (of equal ones the first by code).
     """
     t = tables.ticks(spark, data_dir).where(F.col("price").isNotNull())
-    if asset_id is not None:
-        t = t.where(F.col("asset_id") == F.lit(asset_id))
+    counts = t.groupBy("asset_id").count()
+    most = counts.agg(F.min_by("asset_id", F.struct(-F.col("count"), "asset_id")))
+    t = t.where(F.col("asset_id") == (most.scalar() if asset_id is None else F.lit(asset_id)))
     t = runs.in_window(t, _as_of(as_of), hours)
     return (t.orderBy("updated_at", "seq")
             .select("seq", "updated_at", "price", times.hh_mm_label("updated_at").alias("label")))

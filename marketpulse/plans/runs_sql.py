@@ -91,12 +91,14 @@ FROM ({RUN_BOUNDS_SQL}) r WHERE change_pct IS NOT NULL
 ORDER BY abs(change_pct) DESC, asset_id, group_id LIMIT 1
 """
 
-PRICE_SERIES_ALL_SQL = """
+PRICE_SERIES_SQL = """
 SELECT seq, updated_at, price,
        lpad(CAST(hour(updated_at AT TIME ZONE 'UTC') AS VARCHAR), 2, '0') || ':' ||
        lpad(CAST(minute(updated_at AT TIME ZONE 'UTC') AS VARCHAR), 2, '0') AS label
 FROM tick_log
 WHERE price IS NOT NULL
+  AND asset_id = (SELECT asset_id FROM tick_log WHERE price IS NOT NULL
+                  GROUP BY asset_id ORDER BY count(*) DESC, asset_id LIMIT 1)
   AND updated_at >= TIMESTAMPTZ '2025-03-03 00:00:00+00' - INTERVAL 24 HOUR
   AND updated_at < TIMESTAMPTZ '2025-03-03 00:00:00+00'
 ORDER BY updated_at, seq

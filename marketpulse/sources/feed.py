@@ -17,9 +17,9 @@ TICK_TOPIC = "asset_data"
 MATRIX_TOPIC = "market_data"
 
 # Variant type names of JSON numbers.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))\z"
 # Decimal number text, optionally signed.
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 PRICE_SUFFIX = "_price"
 
 

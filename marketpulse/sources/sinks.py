@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
 
@@ -130,7 +131,7 @@ def read_version_before(spark: SparkSession, table: str, name: str, schema: str)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table with a known schema, or an empty frame when it does not exist yet."""
+    """A Parquet table's columns of a known schema, or an empty frame when it does not exist yet."""
     if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     return spark.createDataFrame([], schema)

@@ -1,7 +1,8 @@
 """Stateful streams: run numbering, change detection, warm-up backfill and message producers.
 
-Per-key state lives in Spark's checkpointed state store
-(``applyInPandasWithState``), keyed by asset or pair, so a restart continues
+Run numbering uses the batch operator inside ``foreachBatch`` and keeps each
+asset's state in a table versioned by batch id.  The asset change feeds keep per-asset
+state in Spark's state store (``applyInPandasWithState``).  A restart continues
 every key where it stopped.  The matrix streams build each poll's pair rows
 with the batch matrix operator inside ``foreachBatch`` and keep the per-pair
 last update time in a small versioned state table named by batch id.
@@ -17,6 +18,7 @@ from marketpulse.functions import times
 from marketpulse.operators import assets as A
 from marketpulse.operators import markets as M
 from marketpulse.operators import portfolio as PF
+from marketpulse.operators import runs
 from marketpulse.sources import sinks, tables
 from marketpulse.streaming import state_functions as SF
 from marketpulse.streaming.common import job_dirs, parquet_stream, run
@@ -26,9 +28,7 @@ MATRIX_ROW_SCHEMA = ("poll_id long, base_asset string, quote_asset string, updat
                      "prices map<string,double>")
 PAIR_STATE_SCHEMA = "base_asset string, quote_asset string, poll_id long, updated_at timestamp"
 
-# Per-key state gathers one key's rows of a micro-batch in one group, so the streams that use it
-# cap micro-batches at about this many input bytes unless a file count is given.
-STATE_BATCH_BYTES = 1 << 30
+RUN_STATE_SCHEMA = "asset_id string, last_at timestamp, last_price double, group_id long, through_seq long"
 
 
 def _dirs(spark: SparkSession, job: str, work_dir: str | None, *names: str) -> dict[str, str]:
@@ -43,19 +43,36 @@ def _source(data_dir: str | None, source: str | None, name: str) -> str:
 
 # Run numbering -------------------------------------------------------------------------------
 
+def run_number_writer(out: str, state_table: str):
+    """``foreachBatch`` function: number the batch's runs on from the assets' saved state, then save the new state.
+
+    The batch numbering splits a hot asset over tasks.  Ticks may come in any order within a
+    batch, but a batch must not hold a ``seq`` at or below one already taken.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = f"{batch_id:012d}"
+        state = sinks.read_version_before(spark, state_table, name, RUN_STATE_SCHEMA)
+        taken, first = state.agg(F.max("through_seq")).first()[0], batch.agg(F.min("seq")).first()[0]
+        if taken is not None and first is not None and first <= taken:
+            raise ValueError(f"tick {first} arrived after tick {taken} had been numbered")
+        sinks.write_batch_once(runs.segment_runs(batch, seed=state), out, batch_id)
+        stamped = spark.read.parquet(sinks.batch_folder(out, batch_id))
+        through = batch.agg(F.max("seq")).first()[0]
+        sinks.write_named_version(runs.run_state(stamped, state).withColumn(
+            "through_seq", F.lit(taken if through is None else through).cast("long")), state_table, name)
+
+    return write
+
+
 def start_segment_stream(spark: SparkSession, out: str, checkpoint: str, data_dir: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
-                         max_bytes_per_trigger: int = STATE_BATCH_BYTES):
+                         max_bytes_per_trigger: int | None = None):
     ticks = parquet_stream(spark, _source(data_dir, source, "tick_log"), max_files_per_trigger,
                            max_bytes_per_trigger=max_bytes_per_trigger)
-    stamped = (ticks.where(F.col("price").isNotNull())
-               .select("seq", "asset_id", "updated_at", "price")
-               .groupBy("asset_id")
-               .applyInPandasWithState(SF.segment_runs_state, SF.SEGMENT_OUTPUT, SF.SEGMENT_STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    writer = (stamped.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return run(writer, once)
+    writer = run_number_writer(out, f"{checkpoint}/runs")
+    return run(ticks.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint), once)
 
 
 def stream_segment_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -70,7 +87,7 @@ def stream_segment_runs(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def start_asset_changes(spark: SparkSession, out: str, checkpoint: str, data_dir: str | None = None,
                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
-                        max_bytes_per_trigger: int = STATE_BATCH_BYTES):
+                        max_bytes_per_trigger: int | None = None):
     snaps = parquet_stream(spark, _source(data_dir, source, "asset_snapshots"), max_files_per_trigger,
                            max_bytes_per_trigger=max_bytes_per_trigger)
     fn = SF.change_filter(["poll_id", "updated_at", "name", "price"], "updated_at")
@@ -249,14 +266,15 @@ def tick_messages(passed: DataFrame, start) -> DataFrame:
     t = passed.select("poll_id", "asset_id", "name", F.explode(F.filter(ticks, lambda x: x.isNotNull())).alias("t"))
     t = t.select("poll_id", "asset_id", "name", F.col("t.p").alias("price"), F.col("t.ts").alias("updated_at"),
                  F.col("t.lag_hours").cast("int").alias("lag_hours"))
-    value = F.to_json(F.struct("asset_id", "name", "price", times.canonical_text("updated_at").alias("updated_at")))
+    value = F.to_json(F.struct("asset_id", "name", "price", times.canonical_text("updated_at").alias("updated_at")),
+                      {"ignoreNullFields": "false"})
     return t.select("poll_id", "asset_id", "name", "price", "updated_at", "lag_hours",
                     F.encode(F.col("asset_id"), "UTF-8").alias("msg_key"), value.alias("value"))
 
 
 def start_tick_producer(spark: SparkSession, topic: str, checkpoint: str, data_dir: str,
                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
-                        max_bytes_per_trigger: int = STATE_BATCH_BYTES):
+                        max_bytes_per_trigger: int | None = None):
     snaps_path = _source(data_dir, source, "asset_snapshots")
     start = spark.read.parquet(snaps_path).agg(F.min("polled_at")).first()[0]
     watch = watch_starts(tables.ledger(spark, data_dir))

@@ -50,7 +50,7 @@ CASES = [
     ("known_assets_only", feed_checks.known_assets_only, feed_sql.KNOWN_ASSETS_ONLY_SQL, False),
     ("ingest_tick_messages", ingest.ingest_tick_messages, feed_sql.INGEST_TICK_MESSAGES_SQL, False),
     ("stream_alarms", ingest.stream_alarms, alarms_sql.MATCH_ALARMS_SQL, False),
-    ("price_series", runs.price_series, runs_sql.PRICE_SERIES_ALL_SQL, True),
+    ("price_series", runs.price_series, runs_sql.PRICE_SERIES_SQL, True),
     ("run_history_store", run_history.run_history_store, runs_sql.SEGMENTED_TICKS_SQL, False),
     ("stream_run_history", run_history.stream_run_history, runs_sql.SEGMENTED_TICKS_SQL, False),
 ]
