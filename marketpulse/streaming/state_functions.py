@@ -11,68 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 
-SEGMENT_OUTPUT = "seq long, asset_id string, updated_at timestamp, price double, group_id long, is_late boolean"
-SEGMENT_STATE = "max_ts long, last_price double, direction int, group_id long"
-
-_NO_TIME = np.iinfo(np.int64).min
-
-
-def segment_step(pdf: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """Number one key's ticks (sorted here by ``seq``) continuing from ``state``.
-
-    ``state`` is ``(max_ts, last_price, direction, group_id)`` after the key's
-    earlier ticks, or None for a new key.  Returns the stamped rows and the new state.
-    """
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    ts = pdf["updated_at"].to_numpy("datetime64[ns]").astype("int64")
-    price = pdf["price"].to_numpy(dtype=float)
-    if state is None:
-        max_ts, last_price, direction, group_id = _NO_TIME, np.nan, 1, 1
-    else:
-        max_ts, last_price, direction, group_id = state
-    prior = np.maximum.accumulate(np.concatenate([[max_ts], ts]))[:-1]
-    late = ts <= prior
-    if state is None and len(late):
-        late[0] = False
-    on = ~late
-    on_price = price[on]
-    prev = np.concatenate([[last_price], on_price[:-1]])
-    sign = np.sign(on_price - prev)
-    sign[np.isnan(sign)] = 0
-    nonzero = np.where(sign != 0, sign, np.nan)
-    carried = pd.Series(nonzero).ffill().to_numpy()
-    before = np.concatenate([[float(direction)], carried[:-1]])
-    before = np.where(np.isnan(before), float(direction), before)
-    flip = (sign != 0) & (sign != before)
-    flips = np.zeros(len(pdf), dtype=np.int64)
-    flips[on] = flip.astype(np.int64)
-    groups = group_id + np.cumsum(flips)
-    out = pd.DataFrame({
-        "seq": pdf["seq"].astype("int64"), "asset_id": pdf["asset_id"], "updated_at": pdf["updated_at"],
-        "price": price, "group_id": groups.astype("int64"), "is_late": late,
-    })
-    last_nonzero = carried[-1] if len(carried) and not np.isnan(carried[-1]) else float(direction)
-    new_state = (
-        int(max(max_ts, ts.max())) if len(ts) else max_ts,
-        float(on_price[-1]) if len(on_price) else last_price,
-        int(last_nonzero),
-        int(groups[-1]) if len(groups) else group_id,
-    )
-    return out, new_state
-
-
-def segment_runs_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function stamping run numbers per asset."""
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    prior = state.get if state.exists else None
-    out, new_state = segment_step(pdf, prior)
-    state.update(new_state)
-    yield out
-
-
 CHANGE_STATE = "last string, seen boolean"
 
 

@@ -10,7 +10,6 @@ from marketpulse.functions import times
 from marketpulse.operators import runs
 from marketpulse.plans import runs as plans
 from marketpulse.plans import runs_sql
-from marketpulse.streaming import state_functions as SF
 from marketpulse.streaming import stateful
 
 TICK_SCHEMA = "seq long, asset_id string, name string, price double, updated_at timestamp"
@@ -110,16 +109,18 @@ def test_laws_on_odd_rows(spark, odd):
             assert (d >= 0).all() or (d <= 0).all()
 
 
-def test_state_step_splits_agree():
-    rows = pd.DataFrame([(s, a, pd.Timestamp(t), p) for s, a, _, p, t in WORKED if p is not None],
-                        columns=["seq", "asset_id", "updated_at", "price"])
-    whole, _ = SF.segment_step(rows, None)
-    for cut in range(1, len(rows)):
-        a, st = SF.segment_step(rows.iloc[:cut], None)
-        b, _ = SF.segment_step(rows.iloc[cut:].sample(frac=1.0, random_state=cut), st)
-        both = pd.concat([a, b]).sort_values("seq")
-        assert list(both["group_id"]) == list(whole["group_id"])
-        assert list(both["is_late"]) == list(whole["is_late"])
+def test_stream_takes_files_in_any_order_but_no_late_ones(spark, scratch):
+    rows = [(s, a, ts(t), p) for s, a, _, p, t in WORKED]
+    schema = "seq long, asset_id string, updated_at timestamp, price double"
+    half, watched = len(rows) // 2, f"{scratch}/in"
+    for part in (rows[half:], rows[:half]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(watched)
+    stateful.start_segment_stream(spark, f"{scratch}/out", f"{scratch}/checkpoint", source=watched)
+    got = spark.read.parquet(f"{scratch}/out").drop("batch")
+    assert_same_rows(got.toPandas(), runs.segment_runs(spark.createDataFrame(rows, schema)).toPandas())
+    spark.createDataFrame(rows[:1], schema).coalesce(1).write.mode("append").parquet(watched)
+    with pytest.raises(Exception, match="had been numbered"):
+        stateful.start_segment_stream(spark, f"{scratch}/out", f"{scratch}/checkpoint", source=watched)
 
 
 def test_stream_equals_batch_across_restart(spark, sf001, scratch):
