@@ -3,9 +3,10 @@
 Only the histogram of piece lengths matters for how full the sequences get, so
 the packing is planned on it, whatever the number of documents.  The plan solves
 the configuration linear program (a configuration is a multiset of lengths that
-fits one sequence) by multiplicative weights: lengths that are packed least weigh
-most, and a knapsack dynamic program finds the configuration of most weight.
-The solution is rounded down, and a best-fit pass packs what is left.
+fits one sequence) for the whole histogram by column generation: the simplex
+method uses the configurations known so far, and a knapsack dynamic program finds
+new ones at the prices of its solution.  The solution is rounded down, and a
+best-fit pass packs what is left.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,49 +28,107 @@ from marketpulse.llm.encoders import Vocabulary
 Configuration = tuple[int, ...]
 
 
-def best_configuration(weights: np.ndarray, size: int) -> Configuration:
-    """The multiset of lengths with most weight that fits ``size``: an unbounded knapsack over capacities.
+class Knapsack:
+    """The multisets of lengths with most weight for every room up to ``size``; ``weights[n]`` is the weight of length n.
 
-    ``weights[n]`` is the weight of length n, 0 where there is none.
+    Lengths of no weight are left out.
     """
-    lengths = np.flatnonzero(weights)
-    if not len(lengths):
-        return ()
-    gain = weights[lengths]
-    best, chosen = np.zeros(size + 1), np.zeros(size + 1, np.int64)
-    fits = np.searchsorted(lengths, np.arange(size + 1), side="right")
-    for room in range(int(lengths[0]), size + 1):
-        n = fits[room]
-        value = best[room - lengths[:n]] + gain[:n]
-        k = int(value.argmax())
-        best[room], chosen[room] = value[k], lengths[k]
-    out, room = [], size
-    while room >= lengths[0] and chosen[room]:
-        out.append(int(chosen[room]))
-        room -= out[-1]
-    return tuple(sorted(out, reverse=True))
-
-
-def fractional_packing(counts: np.ndarray, size: int, steps: int = 200, rate: float = 8.0) -> Counter:
-    """How often to use which configuration, by multiplicative weights; no length is packed more often than it occurs.
-
-    A length's weight is its size, multiplied down as its pieces are packed.
+
+    def __init__(self, weights: np.ndarray, size: int) -> None:
+        gain = np.where(weights > 0, weights, -np.inf)
+        self.least = int(np.argmax(weights > 0)) if (weights > 0).any() else size + 1
+        self.chosen = [0] * (size + 1)
+        best = np.zeros(size + 1)  # by size - room, so that each step reads a contiguous slice
+        for room in range(self.least, size + 1):
+            value = best[size - room + 1:] + gain[1:room + 1]
+            k = int(value.argmax())
+            best[size - room], self.chosen[room] = value[k], k + 1
+        self.most = float(best[0])
+
+    def fill(self, room: int) -> Configuration:
+        out = []
+        while room >= self.least:
+            out.append(self.chosen[room])
+            room -= out[-1]
+        return tuple(out)
+
+
+def sound_prices(lengths: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Prices at which no configuration costs more than 1; of a few such families the one that asks for most sequences.
+
+    Lengths over ``size - k`` cost 1, lengths under k nothing, and others their share of a sequence.
     """
-    lengths = np.arange(len(counts))
-    packed, used = np.zeros(len(counts)), Counter()
-    for _ in range(steps):
-        left = np.where(counts > 0, 1 - packed / np.maximum(counts, 1), 0)
-        weights = np.where(left > 1e-9, lengths * np.exp(-rate * (1 - left) / 100), 0)
-        config = best_configuration(weights, size)
-        if not config:
-            break
-        need = Counter(config)
-        room = min((counts[n] - packed[n]) / k for n, k in need.items())
-        amount = max(room * 0.5, min(room, 1.0))
-        used[config] += amount
-        for n, k in need.items():
-            packed[n] += k * amount
-    return used
+    def prices(k: int) -> np.ndarray:
+        return np.where(lengths > size - k, 1.0, np.where(lengths < k, 0.0, lengths / size))
+
+    return max((prices(k) for k in range(size // 2 + 1)), key=lambda p: float(p @ counts))
+
+
+def fractional_packing(histogram: Counter, size: int, known: Iterable[Configuration] = (),
+                       tolerance: float = 0.002) -> list[tuple[Configuration, float]]:
+    """Configurations and their fractional uses that hold every length as often as it occurs, in fewest sequences.
+
+    ``known`` configurations are tried first.  Ends when the number of sequences is proven to be
+    within ``tolerance`` of the least, or within one sequence.
+    """
+    lengths = np.array(sorted(histogram), np.int64)
+    counts = np.array([histogram[n] for n in lengths.tolist()], float)
+    at = np.zeros(size + 1, np.int64)
+    at[lengths] = np.arange(len(lengths))
+    basis: list[Configuration] = [(n,) * (size // n) for n in lengths.tolist()]
+    inverse = np.diag(1.0 / (size // lengths))
+    uses, prices = inverse @ counts, inverse.sum(axis=0)
+    sound = sound_prices(lengths, counts, size)
+    least = float(sound @ counts)
+    pool = sorted(set(known) | set(basis))
+
+    def indexed() -> tuple[np.ndarray, np.ndarray]:
+        ends = np.cumsum([len(c) for c in pool])
+        return at[np.concatenate([np.array(c) for c in pool])], np.concatenate([[0], ends[:-1]])
+
+    def priced() -> list[Configuration]:
+        """For each length the best configuration with it, at prices drawn towards sound ones; those that save sequences."""
+        nonlocal sound, least
+        for share in (0.9, 0.6, 0.3, 0.0):
+            mixed = share * sound + (1 - share) * np.maximum(prices, 0)
+            weights = np.zeros(size + 1)
+            weights[lengths] = mixed
+            knapsack = Knapsack(weights, size)
+            if mixed @ counts / knapsack.most > least:
+                sound = mixed / knapsack.most
+                least = float(sound @ counts)
+            found = {tuple(sorted((n, *knapsack.fill(size - n)), reverse=True)) for n in lengths.tolist()}
+            saving = [c for c in found if prices[at[list(c)]].sum() > 1 + 1e-7]
+            if saving:
+                return saving
+        return []
+
+    members, starts = indexed()
+    while uses.sum() > max(least * (1 + tolerance), least + 1):
+        values = np.add.reduceat(prices[members], starts)
+        enters = int(values.argmax())
+        if values[enters] <= 1 + 1e-7:
+            new = priced()
+            if not new:
+                break
+            pool += sorted(new)
+            members, starts = indexed()
+            continue
+        rows, times = np.unique(at[list(pool[enters])], return_counts=True)
+        change = inverse[:, rows] @ times
+        ratio = np.full(len(uses), np.inf)
+        np.divide(uses, change, out=ratio, where=change > 1e-9)
+        leaves = int(ratio.argmin())
+        amount = max(ratio[leaves], 0.0)
+        row = inverse[leaves] / change[leaves]
+        i, j = np.flatnonzero(np.abs(change) > 1e-13), np.flatnonzero(np.abs(row) > 1e-13)
+        inverse[np.ix_(i, j)] -= np.outer(change[i], row[j])
+        inverse[leaves] = row
+        uses -= amount * change
+        uses[leaves] = amount
+        basis[leaves] = pool[enters]
+        prices = prices + (1 - values[enters]) * row
+    return list(zip(basis, uses.tolist(), strict=True))
 
 
 def best_fit(counts: Counter, size: int) -> Counter:
@@ -108,21 +167,23 @@ def best_fit(counts: Counter, size: int) -> Counter:
 def plan(histogram: dict[int, int], size: int) -> Counter:
     """Configurations and how often each is used; together they hold each length exactly as often as it occurs.
 
-    Of the program's solution, whole uses of configurations that fill a sequence stay.
+    Best-fit alone is kept where the rounded solution of the program needs no fewer sequences.
     """
-    counts = np.zeros(size + 1, np.int64)
-    for n, k in histogram.items():
-        counts[n] = k
-    whole = Counter({(size,): int(counts[size])} if counts[size] else {})
-    counts[size] = 0
-    rounded = Counter({c: int(x) for c, x in fractional_packing(counts.astype(float), size).items()
-                       if x >= 1 and sum(c) == size})
-    for config, n in rounded.items():
-        for length in config:
-            counts[length] -= n
-    rest = Counter({n: int(k) for n, k in enumerate(counts) if k})
-    with_program = rounded + best_fit(rest, size)
-    return whole + with_program
+    left = +Counter(histogram)
+    whole = Counter({(size,): left.pop(size)} if size in left else {})
+    if not left:
+        return whole
+    simple = best_fit(left, size)
+    rounded: Counter = Counter()
+    for config, uses in fractional_packing(left, size, simple):
+        need = Counter(config)
+        n = min(int(uses + 1e-6), *(left[length] // k for length, k in need.items()))
+        if n > 0:
+            rounded[config] += n
+            for length, k in need.items():
+                left[length] -= n * k
+    with_program = rounded + best_fit(+left, size)
+    return whole + min(with_program, simple, key=lambda c: sum(c.values()))
 
 
 @dataclass(frozen=True)

@@ -116,6 +116,28 @@ def test_plan_holds_each_length_as_often_as_it_occurs():
     assert sum(plan.values()) <= -(-sum(n * k for n, k in histogram.items()) // 10) + 3
 
 
+@pytest.mark.parametrize("histogram, least", [
+    ({512: 1000, 1536: 1000}, 1000),
+    ({1034: 600, 532: 600, 522: 600, 492: 1200}, 900),  # best-fit alone needs 1100
+])
+def test_plan_of_frequent_lengths_needs_fewest_sequences(histogram, least):
+    plan = packing.plan(histogram, 2048)
+    held = {n: sum(k * config.count(n) for config, k in plan.items()) for n in histogram}
+    assert held == histogram and all(sum(c) <= 2048 for c in plan)
+    assert sum(plan.values()) == least
+
+
+def test_program_covers_many_lengths_near_the_least_number_of_sequences():
+    rng = random.Random(1)
+    histogram = {rng.randrange(300, 1100): rng.randrange(1, 200) for _ in range(300)}
+    program = packing.fractional_packing(histogram, 2048)
+    for n, k in histogram.items():
+        assert sum(uses * config.count(n) for config, uses in program) == pytest.approx(k)
+    least = sum(n * k for n, k in histogram.items()) / 2048
+    assert sum(uses for _, uses in program) <= 1.005 * least
+    assert sum(packing.plan(histogram, 2048).values()) <= 1.01 * least
+
+
 def test_archives_return_every_page(spark, scratch):
     page = "<html>" + "some invented page text " * 20
     rows = [(i, f"http://a.example/{i}", f"{page}{i % 40}</html>") for i in range(200)]
