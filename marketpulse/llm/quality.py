@@ -3,15 +3,16 @@
 Every text gets a few counts.  Two fixed base rules reject texts that are too
 short or that repeat themselves.  The further rules compare a ratio with a
 cutoff that is chosen from labelled documents, separately for each stratum (the
-language): a cutoff is used only if an exact binomial test shows that it rejects
-at most a stated share of good documents.
+language): the cutoffs are used only if an exact binomial test shows that together
+they reject at most a stated share of good documents.  Strata with too few good
+documents for such a test are tested as one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.common import free_name, let, stored
@@ -25,7 +26,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 @dataclass(frozen=True)
 class Risk:
     """``false_rejects``: the share of a stratum's good documents that all cutoffs together may
-    reject; ``error``: the chance that any certified cutoff breaks its share."""
+    reject; ``error``: the chance that the certified cutoffs of any stratum break that share."""
 
     false_rejects: float = 0.02
     error: float = 0.05
@@ -39,6 +40,10 @@ GRIDS = {
     "repeated_word_share": [0.18, 0.15, 0.12, 0.1, 0.08, 0.05, 0.03],
     "chars_per_word": [40.0, 30.0, 20.0, 15.0, 12.0, 10.0, 9.0, 8.0],
 }
+#: The order in which cutoffs are added: the most lenient of every ratio, then the next of every ratio, and so on.
+#: Repeated words come last, since a base rule limits them already.
+STEPS = sorted(((rule, k, cutoff) for rule, grid in GRIDS.items() for k, cutoff in enumerate(grid)),
+               key=lambda s: (s[0] == "repeated_word_share", s[1]))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -115,13 +120,28 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.least(F.lit(1.0), F.exp(F.aggregate(steps, zero, add, lambda acc: acc["total"])))
 
 
+def _test_groups(sizes: DataFrame, risk: Risk) -> DataFrame:
+    """``sizes`` (``stratum, n``) with the ``test_group`` that each stratum is tested in.
+
+    A stratum in which even cutoffs that reject no good document would fail the test is joined
+    with the other small ones, smallest first, and with the next larger ones until they suffice.
+    """
+    strata = sizes.agg(F.count("*").alias("strata"))
+    least = F.log(F.lit(risk.error) / F.col("strata")) / F.log(F.lit(1 - risk.false_rejects))
+    smaller = Window.orderBy("n", "stratum").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(smaller), F.lit(0))
+    joined = (F.col("n") < F.col("least")) | ((F.col("before") > 0) & (F.col("before") < F.col("least")))
+    return (sizes.withColumn("before", before).join(F.broadcast(strata)).withColumn("least", least)
+            .select("stratum", F.when(~joined, F.col("stratum")).alias("test_group")))
+
+
 def certified_cutoffs(counted: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """The tightest certified cutoff for each stratum and ratio: ``stratum, rule, cutoff``.
+    """The tightest certified cutoffs for each stratum: ``stratum, rule, cutoff``.
 
     ``counted`` has ``doc_id, stratum, counts``; ``labels`` has ``doc_id, quality`` (1: good).
-    A rule's cutoffs are tested in a fixed order from the most lenient, stopping at the first
-    that fails, so the number of cutoffs needs no correction; the error is divided by the
-    number of strata and rules (Bonferroni), and the allowed share by the number of rules.
+    Cutoffs are added in the fixed order ``STEPS``, and all added so far are tested together,
+    stopping at the first test that fails, so neither the number of cutoffs nor that of rules
+    needs a correction; the error is divided by the number of strata (Bonferroni).
     Documents that a base rule rejects, and labels without an id or value, take no part; of
     several labels for one id the best counts.
     """
@@ -129,22 +149,25 @@ def certified_cutoffs(counted: DataFrame, labels: DataFrame, risk: Risk = Risk()
             .where("quality = 1").select("doc_id"))
     held_out = counted.where(~base_failed(F.col("counts"))).join(good, "doc_id")
     ratios = _ratios(F.col("counts"))
-    tried = [(rule, k, cutoff) for rule, grid in GRIDS.items() for k, cutoff in enumerate(grid)]
-    sums = [F.sum((ratios[rule] > cutoff).cast("long")).alias(f"{rule}_{k}") for rule, k, cutoff in tried]
-    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(k).alias("step"), F.lit(cutoff).alias("cutoff"),
-                              F.col(f"{rule}_{k}").alias("rejected")) for rule, k, cutoff in tried])
-    per_stratum = held_out.groupBy("stratum").agg(F.count("*").alias("n"), *sums)
-    tests = per_stratum.select("stratum", "n", F.inline(rows))
+    first = F.coalesce(*[F.when(ratios[rule] > cutoff, F.lit(i)) for i, (rule, _, cutoff) in enumerate(STEPS)], F.lit(len(STEPS)))
+    sums = [F.sum((F.col("first") <= i).cast("long")).alias(f"rejected_{i}") for i in range(len(STEPS))]
+    per_stratum = stored(held_out.select("stratum", first.alias("first")).groupBy("stratum").agg(F.count("*").alias("n"), *sums),
+                         "good-documents")
+    groups = _test_groups(per_stratum.select("stratum", "n"), risk)
+    rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
+                              F.col(f"rejected_{i}").alias("rejected")) for i, (rule, _, cutoff) in enumerate(STEPS)])
+    tests = (per_stratum.join(groups, "stratum").select("test_group", "n", F.inline(rows))
+             .groupBy("test_group", "step", "rule", "cutoff").agg(F.sum("n").alias("n"), F.sum("rejected").alias("rejected")))
     strata = per_stratum.agg(F.count("*").alias("strata"))
-    chance = binomial_cdf(F.col("rejected"), F.col("n"), risk.false_rejects / len(GRIDS))
-    passed = (tests.join(F.broadcast(strata))
-              .withColumn("passed", chance <= F.lit(risk.error / len(GRIDS)) / F.col("strata")))
-    return (passed.groupBy("stratum", "rule")
-            .agg(F.min(F.when(~F.col("passed"), F.col("step"))).alias("failed_at"),
-                 F.collect_list(F.struct("step", "cutoff")).alias("steps"))
-            .select("stratum", "rule", F.array_max(F.filter(
-                "steps", lambda s: F.col("failed_at").isNull() | (s["step"] < F.col("failed_at"))))["cutoff"].alias("cutoff"))
-            .where("cutoff is not null"))
+    chance = binomial_cdf(F.col("rejected"), F.col("n"), risk.false_rejects)
+    failed = (tests.join(F.broadcast(strata)).withColumn("passed", chance <= F.lit(risk.error) / F.col("strata"))
+              .groupBy("test_group").agg(F.min(F.when(~F.col("passed"), F.col("step"))).alias("failed_at"),
+                                         F.collect_list(F.struct("step", "rule", "cutoff")).alias("steps")))
+    certified = (failed.select("test_group", "failed_at", F.inline("steps"))
+                 .where(F.col("failed_at").isNull() | (F.col("step") < F.col("failed_at")))
+                 .groupBy("test_group", "rule").agg(F.min("cutoff").alias("cutoff")))
+    return (groups.join(certified, groups["test_group"].eqNullSafe(certified["test_group"]))
+            .select("stratum", "rule", "cutoff"))
 
 
 def verdict(counts: Column, stratum: Column, cutoffs: DataFrame, risk: Risk = Risk()) -> Column:

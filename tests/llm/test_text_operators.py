@@ -48,6 +48,19 @@ def test_cutoffs_reject_marked_texts_and_hold_their_risk(spark):
     assert kept >= set(range(3100, 3110))  # a stratum without good labels gets no cutoff
 
 
+def test_rare_languages_get_cutoffs_too(spark):
+    sizes = {"en": 3000, "de": 400, "fr": 150, "es": 100}  # invented words stand for texts of each language
+    clean = [(" ".join(f"w{i}x{k}" for k in range(20)), lang) for lang, n in sizes.items() for i in range(n)]
+    noisy = [(" ".join(f"#{i}*{k}|&" for k in range(20)), lang) for lang in sizes for i in range(5)]
+    rows = [(i, *row) for i, row in enumerate(clean + noisy)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < len(clean)), 0) for i in range(len(rows))], LABELS)
+    assert {r["doc_id"] for r in quality.assess(docs, labels).where("kept").collect()} == set(range(len(clean)))
+    few = docs.where("lang in ('en', 'es')")
+    kept = quality.assess(few, labels).where("kept").count()
+    assert kept == sizes["en"] + sizes["es"]  # too few for a test of their own, and no other small language
+
+
 def test_quality_without_labels_and_rows(spark, odd_docs):
     none = spark.createDataFrame([], LABELS)
     rows = quality.assess(odd_docs, none).collect()
