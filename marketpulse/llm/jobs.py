@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import byte_pairs, packing, personal_data, quality, toxicity, vector_search, web_archives, word_pieces
+from marketpulse.llm import (byte_pairs, packing, periodic_runs, personal_data, quality, secret_scan, toxicity, vector_search,
+                             web_archives, whitening, word_pieces)
 from marketpulse.llm.common import documents, labels, table
 from marketpulse.llm.encoders import Vocabulary
 from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
@@ -68,3 +69,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return word_pieces.token_counts(documents(spark, data_dir), word_pieces.word_pieces("piece_bpe_32k.model"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, their digest, and all spans."""
+    found = secret_scan.with_secrets(documents(spark, data_dir).select("doc_id", "text"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of(*wanted: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(_joined_spans(of(*kinds)), 256).alias("base_sha256"), _joined_spans(F.col("secrets")).alias("spans"))
+
+
+def _joined_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 leading components of all embeddings, scaled to unit variance."""
+    return whitening.whiten(whitening.whole_numbers(table(spark, data_dir, "embeddings"), "embedding", 64, 1_000_000))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """For each of ``docs`` its periodic runs, the longest of them, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), "found").select("doc_id", "found.*")
+    # runs come by start, then period, and of equally long ones the first counts
+    longest = F.filter("runs", lambda r: r["length"] == F.array_max(F.col("runs.length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", F.get(longest, F.lit(0)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
