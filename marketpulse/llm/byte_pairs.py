@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.llm.common import text_slices
 from marketpulse.llm.encoders import SPLIT, Vocabulary, read_ranks
 
 
@@ -76,6 +77,7 @@ class Encoder:
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         pairs = np.array(sorted(parts), np.int64).reshape(-1, 2)
         self.pairs, self.merged = np.append(pairs[:, 0], np.iinfo(np.int64).max), np.append(pairs[:, 1], self.size)
+        self.of_bytes = self.rank_of(np.repeat(self.bytes, 256), np.tile(self.bytes, 256)).astype(np.int32).reshape(256, 256)
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens merged, or ``size`` if the vocabulary doesn't have it."""
@@ -96,9 +98,8 @@ class Encoder:
         after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1] = after[n] = n
         before[np.append(0, ends)] = n
-        table = self.rank_of(np.repeat(self.bytes, 256), np.tile(self.bytes, 256)).astype(np.int32).reshape(256, 256)
         waits = np.full(n + 1, self.size, np.int32)
-        waits[:n - 1] = table[raw[:-1], raw[1:]]
+        waits[:n - 1] = self.of_bytes[raw[:-1], raw[1:]]
         waits[ends - 1] = self.size
         queue = RankQueue(waits[:n], self.size)
         starts = np.ones(n, bool)
@@ -165,16 +166,18 @@ def _encoder(rank_file: bytes) -> Encoder:
     return Encoder(read_ranks(rank_file))
 
 
-def with_ids(docs: DataFrame, vocabulary: Vocabulary, column: str = "ids") -> DataFrame:
+def with_ids(docs: DataFrame, vocabulary: Vocabulary, column: str = "ids", slice_chars: int = 2_000_000) -> DataFrame:
     """``docs`` with ``column``: the token ids of ``text``.  A null text counts as empty and has none.
 
-    Strings of special tokens are ordinary text.
+    Strings of special tokens are ordinary text.  Texts are encoded in slices of ``slice_chars``, which bounds the
+    memory of a task but for a single longer text.
     """
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary.data.value)
         for texts in batches:
-            yield pd.Series(encoder.encode([t or "" for t in texts]), dtype="object")
+            for part in text_slices(texts, slice_chars):
+                yield pd.Series(encoder.encode(part), dtype="object")
 
     return docs.withColumn(column, encoded(F.col("text")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,21 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def text_slices(texts: Iterable[str | None], most_chars: int) -> Iterator[list[str]]:
+    """Neighbouring texts of at most ``most_chars`` characters in total, or one longer one; null becomes empty."""
+    part: list[str] = []
+    size = 0
+    for text in texts:
+        text = text or ""
+        if part and size + len(text) > most_chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's bytes, from ``folder`` or the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
