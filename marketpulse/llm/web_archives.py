@@ -97,14 +97,18 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, sample_rec
     revisit it.  A row without an id revisits it too; if none has an id, all are responses, and so are
     rows that repeat both the smallest id and its payload.
 
-    The dictionary is built from the first 16,384 characters of ``sample_records`` pages, chosen by a hash of the id.
+    The dictionary is built from at most ``sample_records`` pages, of each a window of at most 16,384 characters; a hash of the
+    id chooses the pages and the windows.  It serves compression alone: every page is archived whole.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("same", F.sha1("html"))
     repeated = stored(rows.where(F.octet_length("html") >= least_bytes).groupBy("same")
                       .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
-    sample = rows.withColumn("html", F.substring("html", 1, 16_384)).orderBy(F.xxhash64("page_id")).limit(sample_records).collect()
+    drawn, at = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)), F.pmod(F.xxhash64("url", "page_id"), F.greatest(F.length("html") - 16_384, F.lit(1)))
+    share = sample_records / max(rows.count(), 1)
+    sample = (rows.where(drawn < share * (1 << 30)).limit(sample_records)
+              .select("page_id", "url", F.substring("html", at.cast("int") + 1, F.lit(16_384)).alias("html")).collect())
     dictionary = train_dictionary([record(r["page_id"], r["url"], r["html"].encode("utf-8", "surrogatepass"), None, date) for r in sample])
     opening = dictionary if SEPARATOR not in dictionary else _frame(dictionary, b"")
 
