@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.llm.common import text_slices
 from marketpulse.llm.recompression import Grammar
 
 #: A run has at least this many words, and its period as often as ``TIMES``.
@@ -31,29 +32,60 @@ def _numbered(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(numbers.__getitem__, closed), np.int64, begins[-1]), begins
 
 
-def find_runs(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
+class _Search:
+    """The runs found so far in ``row``, and which of them each word is in."""
+
+    def __init__(self, row: np.ndarray):
+        self.size = len(row)
+        self.ahead = Grammar(row)
+        # the last symbol of a grammar's text must be its only one, which the reversed row's isn't
+        self.back = Grammar(np.append(row[::-1], row.max() + 1))
+        self.found = np.zeros((0, 3), np.int64)
+        self.within = np.full(len(row), -1, np.int32)
+
+    def new(self, at: np.ndarray, q: int) -> np.ndarray:
+        """The places of ``at`` that aren't sure to give a known run again.
+
+        A run of period p gives itself for each multiple of p as well.
+        """
+        if not len(self.found):
+            return at
+        own = self.within[at]
+        return at[(own < 0) | (own != self.within[at + q]) | (q % self.found[own, 2] != 0)]
+
+    def extend(self, at: np.ndarray, q: np.ndarray) -> None:
+        """Adds the runs of periods ``q`` that hold the words ``at`` and ``at + q``."""
+        back = self.back.common(self.size - at, self.size - at - q)
+        start, length = at - back, self.ahead.common(at, at + q) + back + q
+        kept = length >= np.maximum(LEAST_WORDS, TIMES * q)
+        runs = np.unique(np.column_stack([start, length, q])[kept], axis=0)
+        for number, (begin, n, _) in enumerate(runs.tolist(), len(self.found)):
+            self.within[begin:begin + n] = number
+        self.found = np.concatenate([self.found, runs])
+
+
+def find_runs(texts: list[list[bytes]], block: int = 200_000) -> list[list[tuple[int, int, int]]]:
     """``start, length, period`` of every run of each text, by start, then period.
 
-    A run is as long as it can be, and its period the smallest that it has.
+    A run is as long as it can be, and its period the smallest that it has.  About ``block`` candidates are held at a time.
     """
+    if not any(len(words) >= LEAST_WORDS for words in texts):
+        return [[] for _ in texts]
     row, begins = _numbered(texts)
-    size, longest = len(row), max(map(len, texts), default=0)
-    places, periods = [], []
-    for q in range(1, longest // TIMES + 1):
+    search, places, periods, waiting = _Search(row), [], [], 0
+    longest = max(map(len, texts)) // TIMES
+    for q in range(1, longest + 1):
         step = (TIMES - 1) * q
-        held = np.flatnonzero(row[:size - q:step] == row[q::step][:len(range(0, size - q, step))]) * step
-        places.append(held)
-        periods.append(np.full(len(held), q))
-    if not places or not sum(map(len, places)):
-        return [[] for _ in texts]
-    at, q = np.concatenate(places), np.concatenate(periods)
-    ahead = Grammar(row).common(at, at + q)
-    # the reversed row begins with a closing number, so the first text's is put at its end as well
-    back = Grammar(np.append(row[::-1], row.max() + 1)).common(size - at, size - at - q)
-    start, length = at - back, ahead + back + q
-    kept = length >= np.maximum(LEAST_WORDS, TIMES * q)
+        at = search.new(np.flatnonzero(row[:-q:step] == row[q::step]) * step, q)
+        if len(at):
+            places.append(at)
+            periods.append(np.full(len(at), q))
+            waiting += len(at)
+        if places and (waiting >= block or q == longest):
+            search.extend(np.concatenate(places), np.concatenate(periods))
+            places, periods, waiting = [], [], 0
     # multiples of a run's period give the same bounds; the smallest comes first
-    found = np.unique(np.column_stack([start, length, q])[kept], axis=0)
+    found = np.unique(search.found, axis=0)
     found = found[np.append(True, (found[1:, :2] != found[:-1, :2]).any(axis=1))[:len(found)]]
     found = found[np.lexsort((found[:, 2], found[:, 0]))]
     cuts = np.searchsorted(found[:, 0], begins)
@@ -71,34 +103,20 @@ def collapsed(words: list[bytes], runs: list[tuple[int, int, int]]) -> list[byte
     return [w for w, inside in zip(words, np.cumsum(edges).tolist(), strict=False) if not inside]
 
 
-def _slices(texts: list[bytes], most_bytes: int) -> Iterator[list[bytes]]:
-    """Neighbouring texts of at most ``most_bytes`` in total, or one longer one."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > most_bytes:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
-def with_runs(docs: DataFrame, column: str = "repeats", slice_bytes: int = 4_000_000) -> DataFrame:
+def with_runs(docs: DataFrame, column: str = "repeats", slice_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with ``column``: ``runs`` (``start, length, period`` in words, by start, then period) and ``collapsed``.
 
     Words are split at ASCII white space.  ``collapsed`` is the text without the words that a run repeats, the others
-    joined by single spaces.  A null text counts as empty.  Texts are worked on in slices of ``slice_bytes``,
+    joined by single spaces.  A null text counts as empty.  Texts are worked on in slices of ``slice_chars``,
     which bounds the memory of a task but for a single longer text; the results don't depend on it.
     """
     @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, collapsed string")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = []
-            for part in _slices([(t or "").encode("utf-8", "surrogatepass") for t in texts], slice_bytes):
-                split = [t.split() for t in part]
-                rows += [(runs, b" ".join(collapsed(words, runs)).decode("utf-8", "surrogatepass"))
-                         for words, runs in zip(split, find_runs(split), strict=True)]
-            yield pd.DataFrame(rows, columns=["runs", "collapsed"])
+            for part in text_slices(texts, slice_chars):
+                split = [t.encode("utf-8", "surrogatepass").split() for t in part]
+                rows = [(runs, b" ".join(collapsed(words, runs)).decode("utf-8", "surrogatepass"))
+                        for words, runs in zip(split, find_runs(split), strict=True)]
+                yield pd.DataFrame(rows, columns=["runs", "collapsed"])
 
     return docs.withColumn(column, found(F.col("text")))

@@ -37,7 +37,7 @@ class Grammar:
     """The levels of ``text``, an array of numbers from 0 whose last one occurs nowhere else."""
 
     def __init__(self, text: np.ndarray):
-        symbols, fresh = text.astype(np.int64), int(text.max(initial=0)) + 1
+        symbols, fresh = text.astype(np.int32), int(text.max(initial=0)) + 1
         self.levels: list[_Level] = []
         while len(symbols) > 1:
             runs = len(self.levels) % 2 == 0
@@ -47,14 +47,14 @@ class Grammar:
             else:
                 left = _half(symbols, len(self.levels))
                 joined[1:] = left[:-1] & ~left[1:]
-            first = np.flatnonzero(~joined)
-            self.levels.append(_Level(symbols, runs, np.append(first, len(symbols)), np.cumsum(~joined) - 1))
+            first = np.flatnonzero(~joined).astype(np.int32)
+            self.levels.append(_Level(symbols, runs, np.append(first, np.int32(len(symbols))), np.cumsum(~joined, dtype=np.int32) - 1))
             length = np.diff(self.levels[-1].first)
             made = np.flatnonzero(length > 1)
             following = symbols[first]
             if len(made):
                 other = length[made] if runs else symbols[first[made] + 1]
-                numbers, known = pd.factorize(following[made] * (int(other.max()) + 1) + other)
+                numbers, known = pd.factorize(following[made].astype(np.int64) * (int(other.max()) + 1) + other)
                 following[made] = fresh + numbers
                 fresh += len(known)
             symbols = following
