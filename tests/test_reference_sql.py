@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from marketpulse.plans import (alarms, alarms_sql, assets, assets_sql, feed_checks, feed_sql, history, history_sql,
-                               markets, markets_sql, portfolio, portfolio_sql, run_history, runs, runs_sql)
+                               markets, markets_sql, portfolio, portfolio_sql, run_history, runs, runs_sql, valuation, valuation_sql)
 from marketpulse.streaming import ingest
 
 CASES = [
@@ -44,6 +44,9 @@ CASES = [
     ("largest_holding", portfolio.largest_holding, portfolio_sql.LARGEST_HOLDING_SQL, False),
     ("allocation_share", portfolio.allocation_share, portfolio_sql.ALLOCATION_SHARE_SQL, False),
     ("watchlist", portfolio.watchlist, portfolio_sql.WATCHLIST_SQL, False),
+    ("reconcile_prices", valuation.reconcile_prices, valuation_sql.RECONCILE_PRICES_SQL, False),
+    ("portfolio_profit", valuation.portfolio_profit, valuation_sql.PORTFOLIO_PROFIT_SQL, False),
+    ("portfolio_risk", valuation.portfolio_risk, valuation_sql.PORTFOLIO_RISK_SQL, False),
     ("match_alarms", alarms.match_alarms, alarms_sql.MATCH_ALARMS_SQL, False),
     ("complete_alarms", alarms.complete_alarms, alarms_sql.COMPLETE_ALARMS_SQL, False),
     ("feed_quarantine_report", feed_checks.feed_quarantine_report, feed_sql.FEED_QUARANTINE_REPORT_SQL, False),
