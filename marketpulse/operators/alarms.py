@@ -42,6 +42,12 @@ def match_alarms(rows: DataFrame, alarms: DataFrame) -> DataFrame:
     return j.where(F.col("price") > F.col("target_price")).select(*MATCH_COLUMNS)
 
 
+def first_matches(matches: DataFrame) -> DataFrame:
+    """For each alarm its match with the least ``seq``."""
+    first = F.min_by(F.struct(*MATCH_COLUMNS[1:]), F.struct("seq", "market", "price"))
+    return matches.groupBy("alarm_id").agg(first.alias("m")).select("alarm_id", "m.*")
+
+
 def complete_alarms(alarms: DataFrame, matches: DataFrame) -> DataFrame:
     """Fire-once closing: each alarm's first matching ``seq`` and its resulting ``completed`` state."""
     first = matches.groupBy("alarm_id").agg(F.min("seq").alias("fired_seq"))
@@ -58,9 +64,9 @@ def decimal_text(c):
     return F.coalesce(trimmed, c.cast("string"))
 
 
-def alert_messages(matches: DataFrame) -> DataFrame:
-    """One sentence per alert naming asset, exchange and price, and the message key (asset id bytes)."""
+def alert_messages(matches: DataFrame, *carried: str) -> DataFrame:
+    """One sentence per alert naming asset, exchange and price, the message key (asset id bytes) and ``carried`` columns."""
     msg = F.format_string("Price alert: %s on %s is at %s, above the alarm's target",
                           F.col("asset_id"), F.col("market"), decimal_text(F.col("price")))
     return matches.select("alarm_id", "seq", "asset_id", "market", "price", msg.alias("message"),
-                          F.encode(F.col("asset_id"), "UTF-8").alias("msg_key"))
+                          F.encode(F.col("asset_id"), "UTF-8").alias("msg_key"), *carried)

@@ -135,3 +135,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     return spark.createDataFrame([], schema)
+
+
+def unseen(rows: DataFrame, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The ``rows`` whose keys a day-partitioned ``table`` doesn't hold yet.
+
+    Only the folders of the days that ``rows`` has are read, so the cost doesn't grow with the history.
+    """
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    stored = read_or_empty(rows.sparkSession, table, schema).where(F.col("day").isin(days)).select("day", *keys)
+    return rows.join(stored, ["day", *keys], "left_anti")
+
+
+def append_unseen(rows: DataFrame, table: str, keys: list[str], schema: str) -> None:
+    """Append the :func:`unseen` rows to their days, so that rows given again after a restart add nothing."""
+    append_table(unseen(rows, table, keys, schema), table, partition_by=["day"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -52,3 +55,13 @@ def job_dirs(spark: SparkSession, job: str, *names: str) -> dict[str, str]:
     """Fresh output and checkpoint folders for one run of a streaming job."""
     root = session.fresh_dir(spark, job)
     return {name: f"{root}/{name}" for name in names}
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors while several writes use it; what a lost executor held is worked out again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -18,39 +18,39 @@ from marketpulse.functions.scans import DEFAULT_ROWS_PER_CHUNK
 from marketpulse.operators import alarms as AL
 from marketpulse.plans import run_history
 from marketpulse.sources import feed, sinks, tables
-from marketpulse.streaming.common import job_dirs, parquet_stream, run
+from marketpulse.streaming.common import held, job_dirs, parquet_stream, run
 
 TICK_SCHEMA = "seq long, asset_id string, name string, price double, updated_at timestamp, day date"
 MATRIX_SCHEMA = ("seq long, base_asset string, quote_asset string, updated_at timestamp, "
                  "prices map<string,double>, day date")
-QUARANTINE_SCHEMA = "seq long, topic string, msg_key binary, payload string, published_at timestamp"
+QUARANTINE_SCHEMA = "seq long, topic string, msg_key binary, payload string, published_at timestamp, day date"
 ALERT_SCHEMA = ("alarm_id long, seq long, asset_id string, market string, quote_asset string, "
-                "updated_at timestamp, price double")
-ALERT_MESSAGE_SCHEMA = "alarm_id long, seq long, msg_key binary, value string, message string"
+                "updated_at timestamp, price double, day date")
+ALERT_MESSAGE_SCHEMA = "alarm_id long, seq long, msg_key binary, value string, message string, day date"
+TICK_KEYS = ["asset_id", "updated_at"]
+PAIR_KEYS = ["base_asset", "quote_asset", "updated_at"]
 
 
-def _new_rows(decoded: DataFrame, keys: list[str], cols: list[str], history: str, schema: str) -> DataFrame:
-    spark = decoded.sparkSession
+def new_rows(decoded: DataFrame, keys: list[str], cols: list[str], history: str, schema: str) -> DataFrame:
+    """The first arrivals among ``decoded`` that ``history`` doesn't hold yet, with their ``day``."""
     firsts = feed.first_arrivals(decoded, keys, cols).withColumn("day", times.utc_date("updated_at"))
-    stored = sinks.read_or_empty(spark, history, schema).select("day", *keys)
-    return firsts.join(stored, ["day", *keys], "left_anti")
+    return sinks.unseen(firsts, history, keys, schema)
 
 
-def _quarantine(decoded: DataFrame, quarantine: str) -> None:
-    spark = decoded.sparkSession
-    bad = decoded.where(~F.col("valid")).select("seq", "topic", "msg_key", "payload", "published_at")
-    seen = sinks.read_or_empty(spark, quarantine, QUARANTINE_SCHEMA).select("seq")
-    sinks.append_table(bad.join(seen, "seq", "left_anti"), quarantine)
+def set_aside(refused: DataFrame, quarantine: str) -> None:
+    """Keep ``refused`` messages in the quarantine, each once, by the day they were published."""
+    bad = refused.select("seq", "topic", "msg_key", "payload", "published_at", times.utc_date("published_at").alias("day"))
+    sinks.append_unseen(bad, quarantine, ["seq"], QUARANTINE_SCHEMA)
 
 
 def tick_batch_writer(history: str, quarantine: str):
     """``foreachBatch`` function storing new ticks and quarantining invalid tick messages."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = feed.decode_ticks(batch)
-        new = _new_rows(decoded, ["asset_id", "updated_at"], feed.TICK_COLUMNS, history, TICK_SCHEMA)
-        sinks.append_table(new, history, partition_by=["day"])
-        _quarantine(decoded, quarantine)
+        with held(feed.decode_ticks(batch)) as decoded:
+            new = new_rows(decoded, TICK_KEYS, feed.TICK_COLUMNS, history, TICK_SCHEMA)
+            sinks.append_table(new, history, partition_by=["day"])
+            set_aside(decoded.where(~F.col("valid")), quarantine)
 
     return write
 
@@ -83,55 +83,51 @@ def matrix_batch_writer(history: str, quarantine: str, alarms_path: str | None =
     on replay, where the ``(alarm_id, seq)`` anti-join keeps them from repeating.
     Open alarms are re-read in every batch.
     """
-    keys = ["base_asset", "quote_asset", "updated_at"]
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = feed.decode_matrix(batch)
-        new = _new_rows(decoded, keys, feed.MATRIX_COLUMNS, history, MATRIX_SCHEMA)
-        if alarms_path is not None:
-            alarm_rows = spark.read.parquet(alarms_path)
-            raised = AL.match_alarms(new, alarm_rows)
-            seen = sinks.read_or_empty(spark, alerts, ALERT_SCHEMA).select("alarm_id", "seq")
-            fresh = raised.join(seen, ["alarm_id", "seq"], "left_anti")
-            sinks.append_table(fresh, alerts)
-            if alert_topic is not None:
-                sent = sinks.read_or_empty(spark, alert_topic, ALERT_MESSAGE_SCHEMA).select("alarm_id", "seq")
-                published = alert_envelopes(raised).join(sent, ["alarm_id", "seq"], "left_anti")
-                sinks.append_table(published, alert_topic)
-        sinks.append_table(new, history, partition_by=["day"])
-        _quarantine(decoded, quarantine)
+        with held(feed.decode_matrix(batch)) as decoded, held(
+                new_rows(decoded, PAIR_KEYS, feed.MATRIX_COLUMNS, history, MATRIX_SCHEMA)) as new:
+            if alarms_path is not None:
+                raised = AL.match_alarms(new, batch.sparkSession.read.parquet(alarms_path)).withColumn("day", times.utc_date("updated_at"))
+                sinks.append_unseen(raised, alerts, ["alarm_id", "seq"], ALERT_SCHEMA)
+                if alert_topic is not None:
+                    sinks.append_unseen(alert_envelopes(raised), alert_topic, ["alarm_id", "seq"], ALERT_MESSAGE_SCHEMA)
+            sinks.append_table(new, history, partition_by=["day"])
+            set_aside(decoded.where(~F.col("valid")), quarantine)
 
     return write
 
 
 def alert_envelopes(raised: DataFrame) -> DataFrame:
     """Alert messages keyed by asset, with a nested ``alert`` JSON value and a readable line."""
-    text = AL.alert_messages(raised)
+    text = AL.alert_messages(raised.withColumn("day", times.utc_date("updated_at")), "day")
     value = F.to_json(F.struct(F.struct("asset_id", "market", "price").alias("alert")))
-    return text.select("alarm_id", "seq", "msg_key", value.alias("value"), "message")
+    return text.select("alarm_id", "seq", "msg_key", value.alias("value"), "message", "day")
 
 
-def _messages_stream(spark: SparkSession, data_dir: str | None, source: str | None, topic: str,
-                     max_files_per_trigger: int | None) -> DataFrame:
-    path = source or tables.table_path(data_dir, "feed_messages")
-    return parquet_stream(spark, path, max_files_per_trigger).where(F.col("topic") == F.lit(topic))
+def message_stream(spark: SparkSession, data_dir: str | None = None, source: str | None = None,
+                   max_files_per_trigger: int | None = None, stream: DataFrame | None = None) -> DataFrame:
+    """The feed's messages: ``stream`` if the caller has one of any source, else the Parquet files in ``source``."""
+    if stream is not None:
+        return stream.select(*tables.FEED_MESSAGES)
+    return parquet_stream(spark, source or tables.table_path(data_dir, "feed_messages"), max_files_per_trigger)
 
 
 def start_tick_ingest(spark: SparkSession, history: str, quarantine: str, checkpoint: str,
                       data_dir: str | None = None, source: str | None = None,
-                      max_files_per_trigger: int | None = None, once: bool = True):
-    stream = _messages_stream(spark, data_dir, source, feed.TICK_TOPIC, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(tick_batch_writer(history, quarantine)).option(
+                      max_files_per_trigger: int | None = None, once: bool = True,
+                      stream: DataFrame | None = None):
+    messages = message_stream(spark, data_dir, source, max_files_per_trigger, stream).where(F.col("topic") == F.lit(feed.TICK_TOPIC))
+    writer = messages.writeStream.foreachBatch(tick_batch_writer(history, quarantine)).option(
         "checkpointLocation", checkpoint)
     return run(writer, once)
 
 
 def start_tick_run_ingest(spark: SparkSession, history: str, quarantine: str, store: str, checkpoint: str,
                           data_dir: str | None = None, source: str | None = None,
-                          max_files_per_trigger: int | None = None, once: bool = True):
-    stream = _messages_stream(spark, data_dir, source, feed.TICK_TOPIC, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(tick_runs_batch_writer(history, quarantine, store)).option(
+                          max_files_per_trigger: int | None = None, once: bool = True,
+                      stream: DataFrame | None = None):
+    messages = message_stream(spark, data_dir, source, max_files_per_trigger, stream).where(F.col("topic") == F.lit(feed.TICK_TOPIC))
+    writer = messages.writeStream.foreachBatch(tick_runs_batch_writer(history, quarantine, store)).option(
         "checkpointLocation", checkpoint)
     return run(writer, once)
 
@@ -140,10 +136,10 @@ def start_matrix_ingest(spark: SparkSession, history: str, quarantine: str, chec
                         data_dir: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None, once: bool = True,
                         alarms_path: str | None = None, alerts: str | None = None,
-                        alert_topic: str | None = None):
-    stream = _messages_stream(spark, data_dir, source, feed.MATRIX_TOPIC, max_files_per_trigger)
+                        alert_topic: str | None = None, stream: DataFrame | None = None):
+    messages = message_stream(spark, data_dir, source, max_files_per_trigger, stream).where(F.col("topic") == F.lit(feed.MATRIX_TOPIC))
     fn = matrix_batch_writer(history, quarantine, alarms_path, alerts, alert_topic)
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return run(writer, once)
 
 
@@ -190,4 +186,4 @@ def stream_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     start_matrix_ingest(spark, d["history"], d["quarantine"], d["checkpoint"], data_dir=data_dir,
                         alarms_path=tables.table_path(data_dir, "price_alarms"), alerts=d["alerts"],
                         alert_topic=d["alert_topic"])
-    return sinks.read_or_empty(spark, d["alerts"], ALERT_SCHEMA)
+    return sinks.read_or_empty(spark, d["alerts"], ALERT_SCHEMA).select(*AL.MATCH_COLUMNS)
