@@ -1,27 +1,22 @@
 """Stateful streams: run numbering, change detection, warm-up backfill and message producers.
 
-Run numbering uses the batch operator inside ``foreachBatch`` and keeps each
-asset's state in a table versioned by batch id.  The asset change feeds keep per-asset
-state in Spark's state store (``applyInPandasWithState``).  A restart continues
-every key where it stopped.  The matrix streams build each poll's pair rows
-with the batch matrix operator inside ``foreachBatch`` and keep the per-pair
-last update time in a small versioned state table named by batch id.
+Every stream applies a batch operator inside ``foreachBatch`` and keeps what later batches need of each
+asset or pair (run number, last update time) in a small table versioned by batch id.  A batch that is repeated
+after a restart finds the state from before it, and what it wrote already stays as it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketpulse.functions import times
 from marketpulse.operators import assets as A
 from marketpulse.operators import markets as M
 from marketpulse.operators import portfolio as PF
 from marketpulse.operators import runs
-from marketpulse.sources import sinks, tables
-from marketpulse.streaming import state_functions as SF
-from marketpulse.streaming.common import job_dirs, parquet_stream, run
+from marketpulse.sources import feed, sinks, tables
+from marketpulse.streaming.common import held, job_dirs, parquet_stream, run
 
 SNAPSHOT_SCHEMA = "poll_id long, asset_id string, name string, price double, updated_at string"
 MATRIX_ROW_SCHEMA = ("poll_id long, base_asset string, quote_asset string, updated_at timestamp, "
@@ -85,18 +80,48 @@ def stream_segment_runs(spark: SparkSession, data_dir: str, work_dir: str | None
 
 # Asset change feed ---------------------------------------------------------------------------
 
+ASSET_STATE_SCHEMA = "asset_id string, updated_at string"
+
+
+def against_last_record(rows: DataFrame, state: DataFrame, order: list) -> DataFrame:
+    """``rows`` and each asset's last record of earlier batches, with ``changed`` and ``newest``.
+
+    A row of this batch is ``changed`` if its ``updated_at`` text differs from the record before it in ``order``, null being equal
+    to null; an asset's first record is.  ``newest`` marks the record that the next batch is compared with.
+    """
+    both = rows.withColumn("_known", F.lit(False)).unionByName(state.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    w = Window.partitionBy("asset_id").orderBy(F.col("_known").desc(), *order)
+    before = F.lag(F.struct("updated_at")).over(w)
+    differs = before.isNull() | ~before["updated_at"].eqNullSafe(F.col("updated_at"))
+    return both.select("*", (~F.col("_known") & differs).alias("changed"), F.lead(F.lit(False), 1, True).over(w).alias("newest")).drop("_known")
+
+
+def asset_change_writer(out: str, state_table: str, order: list, records, published):
+    """``foreachBatch`` function passing on the records of an asset whose update time text changed.
+
+    ``records`` prepares the batch's snapshots, and ``published`` turns the changed ones into the rows of ``out``; both also
+    get the batch itself.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:012d}"
+        state = sinks.read_version_before(batch.sparkSession, state_table, name, ASSET_STATE_SCHEMA)
+        with held(against_last_record(records(batch), state, order)) as rows:
+            sinks.write_batch_once(published(batch, rows.where("changed").drop("changed", "newest")), out, batch_id)
+            sinks.write_named_version(rows.where("newest").select("asset_id", "updated_at"), state_table, name)
+
+    return write
+
+
 def start_asset_changes(spark: SparkSession, out: str, checkpoint: str, data_dir: str | None = None,
                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
                         max_bytes_per_trigger: int | None = None):
     snaps = parquet_stream(spark, _source(data_dir, source, "asset_snapshots"), max_files_per_trigger,
                            max_bytes_per_trigger=max_bytes_per_trigger)
-    fn = SF.change_filter(["poll_id", "updated_at", "name", "price"], "updated_at")
-    changed = (snaps.select("poll_id", "asset_id", "name", "price", "updated_at")
-               .groupBy("asset_id")
-               .applyInPandasWithState(fn, SNAPSHOT_SCHEMA, SF.CHANGE_STATE, "append", GroupStateTimeout.NoTimeout))
-    writer = (changed.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return run(writer, once)
+    view = ["poll_id", "asset_id", "name", "price", "updated_at"]
+    writer = asset_change_writer(out, f"{checkpoint}/last_records", ["poll_id", "updated_at", "name", "price"],
+                                 lambda batch: batch.select(*view), lambda batch, rows: rows.select(*view))
+    return run(snaps.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint), once)
 
 
 def stream_asset_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -104,7 +129,7 @@ def stream_asset_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Pass an asset record only when its update time text differs from the last one seen for it."""
     d = _dirs(spark, "stream_asset_changes", work_dir, "out", "checkpoint")
     start_asset_changes(spark, d["out"], d["checkpoint"], data_dir, source, max_files_per_trigger)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(d["out"])
+    return sinks.read_or_empty(spark, d["out"], SNAPSHOT_SCHEMA)
 
 
 # Pair change feed ----------------------------------------------------------------------------
@@ -201,18 +226,24 @@ def warmup_filter(ticks: DataFrame, start) -> DataFrame:
     return ticks.where((lag == 0) | ((lag == 1) & age_ok_1h) | ((lag == 24) & age_ok_24h))
 
 
-def warmup_writer(out: str, start_table: str):
-    """``foreachBatch`` function adding estimated past ticks while the feed's history is short.
+def warmup_start(batch: DataFrame, start_table: str) -> Column:
+    """When the first poll that a stream sees ran: the least ``polled_at`` of the least ``poll_id``.
 
-    The warm-up start is the least poll time of the first batch; it is stored
-    once beside the checkpoint, so a restart keeps it instead of opening a new warm-up.
+    It is stored once, so later polls and restarts keep it instead of opening a new warm-up.
     """
+    spark = batch.sparkSession
+    if not sinks.committed_versions(spark, start_table):
+        first = batch.agg(F.min(F.struct("poll_id", "polled_at"))["polled_at"].alias("start"))
+        sinks.write_named_version(first, start_table, "start")
+    micros = sinks.read_current(spark, start_table).agg(F.unix_micros(F.min("start"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def warmup_writer(out: str, start_table: str):
+    """``foreachBatch`` function adding estimated past ticks while the feed's history is short."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not sinks.committed_versions(spark, start_table):
-            sinks.write_named_version(batch.agg(F.min("polled_at").alias("start")), start_table, "start")
-        start = sinks.read_current(spark, start_table).agg(F.min("start")).scalar()
+        start = warmup_start(batch, start_table)
         ticks = A.backfill_ticks(A.scan_assets(batch), "plus")
         sinks.write_batch_once(warmup_filter(ticks, start).select(
             "poll_id", "asset_id", "lag_hours", "updated_at", "price"), out, batch_id)
@@ -244,8 +275,6 @@ def watch_starts(ledger: DataFrame) -> DataFrame:
             .groupBy("asset_id").agg(F.min("entered_at").alias("watched_from")))
 
 
-PRODUCED_STATE_ROWS = ("poll_id long, polled_at timestamp, asset_id string, name string, price double, "
-                       "updated_at timestamp, change_1h double, change_24h double, _cmp string")
 TICK_MESSAGE_SCHEMA = ("poll_id long, asset_id string, name string, price double, updated_at timestamp, "
                        "lag_hours int, msg_key binary, value string")
 
@@ -274,23 +303,26 @@ def tick_messages(passed: DataFrame, start) -> DataFrame:
 
 def start_tick_producer(spark: SparkSession, topic: str, checkpoint: str, data_dir: str,
                         source: str | None = None, max_files_per_trigger: int | None = None, once: bool = True,
-                        max_bytes_per_trigger: int | None = None):
-    snaps_path = _source(data_dir, source, "asset_snapshots")
-    start = spark.read.parquet(snaps_path).agg(F.min("polled_at")).first()[0]
-    watch = watch_starts(tables.ledger(spark, data_dir))
-    snaps = parquet_stream(spark, snaps_path, max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger)
-    ts = times.parse_iso_utc("updated_at")
-    rows = (snaps.withColumn("updated_at", ts).where(F.col("updated_at").isNotNull())
-            .join(watch, "asset_id").where(F.col("polled_at") >= F.col("watched_from"))
-            .select("poll_id", "polled_at", "asset_id", "name", "price", "updated_at", "change_1h", "change_24h",
-                    times.canonical_text("updated_at").alias("_cmp")))
-    fn = SF.change_filter(["poll_id", "_cmp", "name", "price"], "_cmp")
-    passed = rows.groupBy("asset_id").applyInPandasWithState(fn, PRODUCED_STATE_ROWS, SF.CHANGE_STATE, "append",
-                                                             GroupStateTimeout.NoTimeout)
-    start_lit = F.lit(start).cast("timestamp")
-    writer = (tick_messages(passed, start_lit).writeStream.format("parquet").option("path", topic)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return run(writer, once)
+                        max_bytes_per_trigger: int | None = None, all_assets: bool = False):
+    """Publish tick messages into the folder ``topic``, for held assets or, with ``all_assets``, for every one."""
+    ledger = tables.table_path(data_dir, "holding_ledger")
+
+    def records(batch: DataFrame) -> DataFrame:
+        rows = batch.where(times.iso_ok("updated_at")).select("poll_id", "polled_at", "asset_id", "name", "price", "updated_at",
+                                                              "change_1h", "change_24h")
+        if all_assets:
+            return rows
+        starts = watch_starts(spark.read.parquet(ledger))
+        return rows.join(starts, "asset_id").where(F.col("polled_at") >= F.col("watched_from")).drop("watched_from")
+
+    def messages(batch: DataFrame, rows: DataFrame) -> DataFrame:
+        return tick_messages(rows.withColumn("updated_at", times.parse_iso_utc("updated_at")), warmup_start(batch, f"{checkpoint}/start"))
+
+    snaps = parquet_stream(spark, _source(data_dir, source, "asset_snapshots"), max_files_per_trigger,
+                           max_bytes_per_trigger=max_bytes_per_trigger)
+    order = ["poll_id", "updated_at", F.col("price").asc_nulls_last(), "name", "change_1h", "change_24h"]
+    writer = asset_change_writer(topic, f"{checkpoint}/last_records", order, records, messages)
+    return run(snaps.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint), once)
 
 
 def produce_tick_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -326,3 +358,16 @@ def produce_matrix_messages(spark: SparkSession, data_dir: str, work_dir: str |
                          max_files_per_trigger=max_files_per_trigger,
                          watch=held_pairs(tables.table_path(data_dir, "holding_ledger")), messages=d["topic"])
     return sinks.read_or_empty(spark, d["topic"], MATRIX_MESSAGE_SCHEMA)
+
+
+def publish_whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish keyed tick and pair messages for every asset, held or not, whenever an update time changes."""
+    d = job_dirs(spark, "publish_whole_feed", "ticks", "tick_checkpoint", "pairs", "pair_changes", "pair_state", "pair_checkpoint")
+    start_tick_producer(spark, d["ticks"], d["tick_checkpoint"], data_dir, all_assets=True)
+    start_matrix_changes(spark, d["pair_changes"], d["pair_state"], d["pair_checkpoint"], data_dir, messages=d["pairs"])
+    ticks = sinks.read_or_empty(spark, d["ticks"], TICK_MESSAGE_SCHEMA).withColumn("quote_asset", F.lit(None).cast("string"))
+    pairs = sinks.read_or_empty(spark, d["pairs"], MATRIX_MESSAGE_SCHEMA).withColumnRenamed("base_asset", "asset_id").withColumns(
+        {"lag_hours": F.lit(0), "price": F.lit(None).cast("double")})
+    cols = ["poll_id", "asset_id", "quote_asset", "updated_at", "lag_hours", "price", "msg_key", "value"]
+    return (ticks.select(F.lit(feed.TICK_TOPIC).alias("topic"), *cols)
+            .unionByName(pairs.select(F.lit(feed.MATRIX_TOPIC).alias("topic"), *cols)))

@@ -146,18 +146,18 @@ def test_produce_tick_messages_brute_force(spark, data_root, which):
     d = f"{data_root}/{which}"
     snaps = pd.read_parquet(f"{d}/asset_snapshots.parquet").drop_duplicates()
     snaps["polled_at"] = snaps["polled_at"].map(naive)
-    start = snaps["polled_at"].min()
+    start = snaps.loc[snaps["poll_id"] == snaps["poll_id"].min(), "polled_at"].min()
     watch = watch_from(d)
     snaps["ts"] = snaps["updated_at"].map(parse_iso)
     snaps = snaps[snaps["ts"].notna() & snaps["asset_id"].isin(watch.keys())]
     snaps = snaps[snaps["polled_at"] >= snaps["asset_id"].map(watch)]
     expected = set()
-    for asset, g in snaps.sort_values(["poll_id"]).groupby("asset_id"):
+    for asset, g in snaps.sort_values(["poll_id", "updated_at", "price"]).groupby("asset_id"):
         last = None
         for r in g.itertuples():
-            if last is not None and r.ts == last:
+            if r.updated_at == last:
                 continue
-            last = r.ts
+            last = r.updated_at
             expected.add((r.poll_id, asset, 0, r.ts, r.price))
             for lag, change, limit in ((1, r.change_1h, dt.timedelta(minutes=30)),
                                        (24, r.change_24h, dt.timedelta(hours=12))):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,6 @@ from marketpulse.plans import assets as asset_plans
 from marketpulse.plans import history as history_plans
 from marketpulse.sources import feed
 from marketpulse.streaming import ingest, stateful
-from marketpulse.streaming import state_functions as SF
 
 MSG_SCHEMA = "seq long, topic string, msg_key binary, payload string, published_at timestamp"
 
@@ -124,18 +124,32 @@ def test_alarm_stream_equals_batch_and_never_repeats(spark, sf001, scratch):
                                    alert_topic=d["topic"])
     from marketpulse.operators import alarms as AL
     expected = AL.match_alarms(feed.stored_matrix(msgs), spark.read.parquet(alarms_path))
-    got = spark.read.parquet(d["alerts"])
+    got = spark.read.parquet(d["alerts"]).drop("day")  # the log's folders are days
     assert_same_rows(got.toPandas(), expected.toPandas())
     topic = spark.read.parquet(d["topic"]).toPandas()
     assert len(topic) == len(got.toPandas()) and topic[["alarm_id", "seq"]].duplicated().sum() == 0
 
 
-def test_change_step_rule():
-    pdf = pd.DataFrame({"poll_id": [1, 2, 3, 4, 5], "updated_at": ["t1", "t1", "t2", "t1", None]})
-    passed, state = SF.change_step(pdf, ["poll_id"], "updated_at", None)
-    assert list(passed["poll_id"]) == [1, 3, 4, 5]
-    again, _ = SF.change_step(pd.DataFrame({"poll_id": [6], "updated_at": [None]}), ["poll_id"], "updated_at", state)
-    assert again.empty
+def snapshot_table(spark, rows):
+    """Polled records made up for these tests: ``poll_id, minutes after the first poll, updated_at, price`` of asset A."""
+    made = [(poll, ts("2025-02-01 00:00") + dt.timedelta(minutes=m), "A", "a", price, 0.5, 2.0, text) for poll, m, text, price in rows]
+    return spark.createDataFrame(made, "poll_id long, polled_at timestamp, asset_id string, name string, price double, "
+                                       "change_1h double, change_24h double, updated_at string")
+
+
+@pytest.mark.parametrize("batches", [[(1, 4)], [(1, 1), (2, 3), (4, 4)]])
+def test_ticks_compare_the_update_time_as_sent(spark, scratch, batches):
+    t = "2025-02-01T00:00:00"
+    rows = [(1, 5, t, 1.0), (1, 5, t + ".0", 9.0), (1, 5, t, None), (2, 0, t + ".0", 2.0), (2, 0, "N/A", 3.0), (3, 34, t, 4.0), (4, 36, t + ".00", 5.0)]
+    snaps = snapshot_table(spark, rows)
+    for first, last in batches:
+        snaps.where(F.col("poll_id").between(first, last)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stateful.start_tick_producer(spark, f"{scratch}/topic", f"{scratch}/checkpoint", "", source=f"{scratch}/in", all_assets=True)
+    got = sorted((r.poll_id, r.lag_hours, r.price) for r in spark.read.parquet(f"{scratch}/topic").collect())
+    # the first poll ran at minute 5, though a later one bears an earlier time, so its half hour ends at minute 35
+    passed = [(1, 1.0), (1, 9.0), (3, 4.0), (4, 5.0)]
+    assert got == sorted((poll, lag, price + more) for poll, price in passed for lag, more in [(0, 0.0), (1, 0.5), (24, 2.0)]
+                         if (poll, lag) != (4, 1))
 
 
 def test_asset_change_stream_equals_batch(spark, sf001, scratch):
