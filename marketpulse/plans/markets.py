@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.operators import markets as M
+from marketpulse.operators import routes
 from marketpulse.sources import feed, tables
 
 
@@ -162,3 +163,13 @@ def seed_exchanges(spark: SparkSession, data_dir: str, target: str | None = None
     if not has_rows:
         sinks.append_table(tables.exchanges(spark, data_dir).select(F.col("exchange_id").alias("market")), target)
     return spark.read.schema(schema).parquet(target)
+
+
+def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-step trades on one exchange, in every poll, that end with more of the starting asset; fees are left out."""
+    return routes.gaining_loops(tables.quotes(spark, data_dir), tables.exchanges(spark, data_dir))
+
+
+def conversion_rates(spark: SparkSession, data_dir: str, target: str = "USDT") -> DataFrame:
+    """What every polled asset brings in ``target``, through other assets where no exchange trades the two directly."""
+    return routes.conversion_rates(tables.quotes(spark, data_dir), tables.exchanges(spark, data_dir), target)

@@ -89,3 +89,28 @@ WITH top AS (SELECT base_asset, quote_asset FROM {POLL_QUOTES} p GROUP BY ALL
 SELECT q.exchange_id, q.price, q.updated_at, count(*) OVER () AS n_quotes
 FROM {POLL_QUOTES} q JOIN top t ON t.base_asset = q.base_asset AND t.quote_asset = q.quote_asset
 """
+
+STEPS = """
+usable AS (SELECT * FROM quote_polls WHERE isfinite(price_unconverted) AND price_unconverted > 0 AND base_asset <> quote_asset
+           AND exchange_id IN (SELECT exchange_id FROM exchange_list)),
+both_ways AS (SELECT poll_id, exchange_id, base_asset AS a, quote_asset AS b, price_unconverted AS r FROM usable
+              UNION ALL SELECT poll_id, exchange_id, quote_asset, base_asset, 1 / price_unconverted FROM usable)
+"""
+
+TRIANGULAR_ARBITRAGE_SQL = f"""
+WITH {STEPS}, steps AS (SELECT poll_id, exchange_id, a, b, max(r) AS r FROM both_ways GROUP BY ALL)
+SELECT s.poll_id, s.exchange_id, s.a AS asset_1, t.a AS asset_2, u.a AS asset_3, (s.r * t.r * u.r - 1) * 100 AS gain_pct
+FROM steps s JOIN steps t ON t.a = s.b AND t.poll_id = s.poll_id AND t.exchange_id = s.exchange_id
+JOIN steps u ON u.a = t.b AND u.b = s.a AND u.poll_id = s.poll_id AND u.exchange_id = s.exchange_id
+WHERE s.a < t.a AND s.a < u.a AND s.r * t.r * u.r > 1
+"""
+
+CONVERSION_RATES_SQL = f"""
+WITH RECURSIVE {STEPS}, steps AS (SELECT poll_id, a, b, max(r) AS r FROM both_ways GROUP BY ALL),
+routes AS (SELECT DISTINCT poll_id, a AS asset_id, 0 AS n_steps, 1.0::DOUBLE AS rate, [a] AS route FROM steps WHERE a = 'USDT'
+           UNION ALL SELECT s.poll_id, s.a, n_steps + 1, s.r * rate, [s.a] || route FROM steps s JOIN routes t
+           ON s.poll_id = t.poll_id AND s.b = t.asset_id WHERE n_steps < 6 AND NOT list_contains(route, s.a)),
+best AS (SELECT poll_id, asset_id, min(n_steps) AS n_steps, max_by(rate, (-n_steps, rate)) AS rate FROM routes GROUP BY ALL)
+SELECT DISTINCT s.poll_id, s.a AS asset_id, n_steps, rate FROM steps s LEFT JOIN best b ON b.poll_id = s.poll_id AND b.asset_id = s.a
+WHERE s.a <> 'USDT'
+"""

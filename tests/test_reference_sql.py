@@ -44,6 +44,7 @@ CASES = [
     ("largest_holding", portfolio.largest_holding, portfolio_sql.LARGEST_HOLDING_SQL, False),
     ("allocation_share", portfolio.allocation_share, portfolio_sql.ALLOCATION_SHARE_SQL, False),
     ("watchlist", portfolio.watchlist, portfolio_sql.WATCHLIST_SQL, False),
+    ("triangular_arbitrage", markets.triangular_arbitrage, markets_sql.TRIANGULAR_ARBITRAGE_SQL, False),
     ("reconcile_prices", valuation.reconcile_prices, valuation_sql.RECONCILE_PRICES_SQL, False),
     ("portfolio_profit", valuation.portfolio_profit, valuation_sql.PORTFOLIO_PROFIT_SQL, False),
     ("portfolio_risk", valuation.portfolio_risk, valuation_sql.PORTFOLIO_RISK_SQL, False),
@@ -66,3 +67,12 @@ def test_job_matches_reference_sql(spark, data_root, which, name, job, sql, orde
     got = job(spark, d).toPandas()
     expected = duck(d).execute(sql).df()
     assert_same_rows(got, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_conversion_rates_match_reference_sql(spark, data_root, which):
+    """Routes of equal rates may differ, so only their form is checked."""
+    d = f"{data_root}/{which}"
+    got = markets.conversion_rates(spark, d).toPandas()
+    assert all(len(set(route)) == len(route) == n + 1 for route, n in zip(got["route"], got["n_steps"], strict=True) if route is not None)
+    assert_same_rows(got.drop(columns="route"), duck(d).execute(markets_sql.CONVERSION_RATES_SQL).df())
