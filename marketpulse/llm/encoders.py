@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,15 +25,18 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A rank file (about 1 MB) sent once to each executor."""
+    """A rank file (about 1 MB) sent once to each executor, and the ids of strings that are always one token."""
 
     data: Broadcast
+    special: tuple[tuple[str, int], ...] = ()
 
     @classmethod
-    def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
-        return cls(spark.sparkContext.broadcast(tokenizer_file(name, folder)))
+    def load(cls, spark: SparkSession, name: str, folder: str | None = None, described_by: str | None = None) -> Vocabulary:
+        """The rank file ``name``, with the added tokens that the tokenizer file ``described_by`` lists if given."""
+        added = json.loads(tokenizer_file(described_by, folder))["added_tokens"] if described_by else []
+        return cls(spark.sparkContext.broadcast(tokenizer_file(name, folder)), tuple((t["content"], t["id"]) for t in added))
 
     def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids; strings of special tokens are ordinary text."""
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(self.data.value), special_tokens={})
-        return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+        """A function from a text to its ids; strings of special tokens are ordinary text unless the vocabulary has them."""
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=read_ranks(self.data.value), special_tokens=dict(self.special))
+        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")

@@ -41,7 +41,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2048."""
-    return packing.pack(documents(spark, data_dir), Vocabulary.load(spark, "byte_bpe_50k.tiktoken"), 2048)
+    return packing.pack(documents(spark, data_dir), Vocabulary.load(spark, "byte_bpe_50k.tiktoken", described_by="byte_bpe_50k.json"), 2048)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,14 +109,25 @@ def signatures(docs: DataFrame, sim: Similarity) -> DataFrame:
         sign, "doc_id long, n_shingles long, same binary, buckets array<long>")
 
 
+def numbered(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id, same``, ...) with ``node``, which stands for the set ``same``: an id that only it has.
+
+    That is the smallest id of its documents, but if that id has other sets as well (``repeated``), only one of them has it; the
+    others have their hash.
+    """
+    own = F.col("first_set").isNull() | (F.col("first_set") == F.col("same"))
+    return rows.join(repeated, "doc_id", "left").withColumn("node", F.when(own, F.col("doc_id")).otherwise(F.xxhash64("same"))).drop("first_set")
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` for documents with an id."""
+    """``doc_id, same, shingles`` for documents with an id."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = _WordHashes()
         for b in batches:
-            yield pd.DataFrame({"node": b["doc_id"], "shingles": [shingle_hashes(t, words, cache).view(np.int64) for t in b["text"]]})
+            found = [shingle_hashes(t, words, cache) for t in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "same": [xxhash.xxh3_128_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sets, "node long, shingles array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sets, "doc_id long, same binary, shingles array<long>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -182,13 +193,14 @@ def _rare_pairs(nodes: DataFrame, sets: DataFrame, sim: Similarity) -> DataFrame
             .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct())
 
 
-def linked_nodes(docs: DataFrame, nodes: DataFrame, sim: Similarity) -> DataFrame:
-    """``node, root`` for the nodes (``node, n, buckets``) that have a link."""
+def linked_nodes(docs: DataFrame, nodes: DataFrame, repeated: DataFrame, sim: Similarity) -> DataFrame:
+    """``node, root`` for the nodes (``node, n, buckets``) that have a link, but for the roots themselves."""
     placed = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(shared, "bucket"), "bucket-members")
     hubs = members.groupBy("node").agg(F.sum("size").alias("score"))
-    sets = stored(shingle_sets(docs.join(hubs.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), sim.words)
+    wanted = hubs.select(F.col("node").alias("doc_id")).union(repeated.select("doc_id"))
+    sets = stored(numbered(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), sim.words), repeated).select("node", "shingles")
                   .dropDuplicates(["node"]), "shingle-sets")
     members = stored(members.join(hubs, "node"), "scored-members")
     roots, links, parts = None, None, 1
@@ -232,9 +244,16 @@ def group_near_duplicates(docs: DataFrame, sim: Similarity = Similarity()) -> Da
     """
     signed = stored(signatures(docs, sim), "signatures")
     nodes = stored(signed.where("same is not null and doc_id is not null").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")), "distinct-sets")
-    roots = linked_nodes(docs, nodes, sim)
-    own = nodes.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component_id"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")), "distinct-sets")
+    repeated = stored(signed.where("same is not null").groupBy("doc_id").agg(F.min("same").alias("first_set"), F.max("same").alias("last_set"))
+                      .where("first_set < last_set").drop("last_set"), "ids-of-several-sets")
+    nodes = numbered(nodes, repeated)
+    roots = linked_nodes(docs, nodes, repeated, sim)
+    members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    placed = nodes.select("same", "doc_id", "node").join(members, "node")
+    least = placed.groupBy("root").agg(F.min("doc_id").alias("least"))
+    own = nodes.select("same", "doc_id").join(placed.join(least, "root").select("same", "least"), "same", "left").select(
+        "same", F.coalesce("least", "doc_id").alias("component_id"))
     grouped = signed.select("doc_id", "n_shingles", "same").join(own, "same", "left")
     component = F.when(F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

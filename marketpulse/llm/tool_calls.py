@@ -29,17 +29,28 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _is_of(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def schema_fault(value: object, schema: dict, at: str = "arguments") -> str | None:
     """The first departure of ``value`` from ``schema``; null if there is none.
 
-    Knows ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``, ``additionalProperties: false``
+    Knows ``type`` (one or a list of several; 1.0 is an integer), ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``, ``additionalProperties: false``
     and ``items``.  A value that stands for another call's result fits any schema.
     """
     if isinstance(value, dict) and value.keys() == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of(value, kind) for kind in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not an allowed value"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -58,12 +69,15 @@ def _call_entry(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schem
     known = lru_cache(json.loads)
     rows = []
     for i, n, a, s in zip(call_id, name, arguments, schema, strict=True):
+        call = {"role": "assistant", "tool_call": {"arguments": a, "id": i, "name": n}}
         try:
-            value = json.loads(a or "{}")
+            value = json.loads(a or "{}", parse_constant=_no_number)
+            entry = canonical(call | {"tool_call": {"arguments": value, "id": i, "name": n}})
+            entry.encode()  # half of a surrogate pair is no text
             fault = "unknown tool" if s is None else schema_fault(value, known(s))
-        except ValueError:
-            value, fault = a, "arguments are not JSON"
-        rows.append((canonical({"role": "assistant", "tool_call": {"arguments": value, "id": i, "name": n}}), fault))
+        except (ValueError, RecursionError) as error:
+            entry, fault = canonical(call), f"arguments are {'nested too deeply' if isinstance(error, RecursionError) else 'not JSON'}"
+        rows.append((entry, fault))
     return pd.DataFrame(rows, columns=["entry", "fault"])
 
 
@@ -120,23 +134,25 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "conv_id", "turn", "at", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))
     calls = calls.join(schemas, "name", "left").withColumn("made", call_entry("call_id", "name", "arguments", "schema"))
     uses = F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(USES), F.lit(1)))
-    calls = stored(calls.select("conv_id", "turn", "at", "call_id", uses.alias("uses"), "made.*"), "tool-calls")
-    results = stored(own.where(is_result).select("conv_id", "turn", "call_id", text_entry("role", "text", "call_id").alias("entry")), "tool-results")
+    row = F.monotonically_increasing_id().alias("row")  # tells repeated rows apart; written with them, so it stays
+    calls = stored(calls.select(row, "conv_id", "turn", "at", "call_id", uses.alias("uses"), "made.*"), "tool-calls")
+    results = stored(own.where(is_result).select(row, "conv_id", "turn", "call_id", text_entry("role", "text", "call_id").alias("entry")), "tool-results")
 
     first_calls = (calls.where("call_id is not null").groupBy(*_KEY)
-                   .agg(F.min_by(F.struct("turn", "at", "uses"), F.struct("turn", "at")).alias("c")).select(*_KEY, "c.*"))
-    first_results = results.where("call_id is not null").groupBy(*_KEY).agg(F.min("turn").alias("answered"))
+                   .agg(F.min_by(F.struct("turn", F.col("row").alias("first_row"), "uses"), F.struct("turn", "at", "row")).alias("c")).select(*_KEY, "c.*"))
+    first_results = (results.where("call_id is not null").groupBy(*_KEY).agg(F.min(F.struct("turn", "row")).alias("r"))
+                     .select(*_KEY, F.col("r.turn").alias("answered"), F.col("r.row").alias("answer_row")))
     linked = stored(first_calls.join(placed_calls(first_calls).withColumnRenamed("turn", "place"), _KEY, "left")
-                    .join(first_results, _KEY, "left").withColumnsRenamed({"turn": "first_turn", "at": "first_at"}).drop("uses"), "linked-calls")
+                    .join(first_results, _KEY, "left").withColumnRenamed("turn", "first_turn").drop("uses"), "linked-calls")
 
-    is_first = (F.col("turn") == F.col("first_turn")) & (F.col("at") == F.col("first_at"))
+    is_first = F.col("row") == F.col("first_row")
     call_fault = (F.when(F.col("call_id").isNull(), "no id").when(~is_first, "repeated id").when(F.col("fault").isNotNull(), F.col("fault"))
                   .when(F.col("place").isNull(), "can't be ordered").when(F.col("answered").isNull(), "no result"))
     moved = F.when(is_first, F.col("place"))
     call_rows = calls.join(linked, _KEY, "left").select(
         "conv_id", F.coalesce(moved, "turn").alias("turn"), F.when(moved.isNotNull(), F.col("level")).otherwise(0).alias("level"),
         F.lit(1).alias("part"), F.col("call_id").alias("id"), "entry", call_fault.alias("fault"))
-    answers = F.col("turn") == F.col("answered")
+    answers = F.col("row") == F.col("answer_row")
     result_fault = (F.when(F.col("call_id").isNull(), "no id").when(F.col("first_turn").isNull(), "no call").when(~answers, "repeated id"))
     result_rows = results.join(linked, _KEY, "left").select(
         "conv_id", F.coalesce(F.when(answers, F.coalesce("place", "first_turn")), "turn").alias("turn"), F.coalesce("level", F.lit(0)).alias("level"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -13,9 +14,11 @@ from marketpulse.llm.automata import compile_patterns, longest_match
 from marketpulse.llm.byte_pairs import with_ids
 from marketpulse.llm.common import text_slices
 from marketpulse.llm.encoders import Vocabulary
+from marketpulse.llm.near_duplicates import Similarity, group_near_duplicates
 from marketpulse.llm.periodic_runs import collapsed, find_runs, with_runs
 from marketpulse.llm.recompression import Grammar
 from marketpulse.llm.secret_scan import BASE_RULES, Scanner, with_secrets
+from marketpulse.llm.tool_calls import format_chats
 
 # All secrets below are made up for these tests.
 BASE_PATTERNS = [(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -141,3 +144,37 @@ def test_whitening_of_odd_rows(spark):
     assert [round(r.whitened ** 2, 9) for r in got[:3]] == [2.0, 0.5, 0.5]
     assert [r.whitened for r in got[3:]] == [None] * 3  # the second component has no variance
     assert whitening.whiten(kept.limit(0)).count() == 0
+
+
+def test_special_tokens_of_the_named_tokenizer(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    named = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = Vocabulary.load(spark, "byte_bpe_50k.tiktoken", described_by="byte_bpe_50k.json").encoder()
+    for text in ["one<|endoftext|> two", "<|endoftext|><|endoftext|>", "<|endoftext", " é  x\n\n"]:
+        assert encode(text).tolist() == named.encode(text, add_special_tokens=False).ids
+
+
+def test_one_id_with_several_texts(spark):
+    """Each text is grouped by itself, and a group's id is the smallest that any of its texts has."""
+    rnd = random.Random(9)
+    a, b, c = ([f"w{rnd.randint(0, 9999)}" for _ in range(120)] for _ in range(3))
+    rows = [(1, a), (1, b), (2, [*a, "x"]), (3, [*b, "x"]), (4, [*c, "x"]), (4, a), (5, c), (6, ["alone"] * 9)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    got = group_near_duplicates(docs, Similarity(words=3, percent=85)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (4, 4), (5, 4), (6, 6)]
+
+
+def test_odd_tool_calls(spark):
+    """Calls made up for this test: lists of types, deep nesting, half a surrogate pair, NaN, and repeated rows."""
+    schema = '{"properties":{"n":{"type":["integer","null"]}}}'
+    arguments = {"a": '{"n":1.0}', "b": '{"n":null}', "c": '{"n":"1"}', "d": '{"n":' + "[" * 100_000 + "]" * 100_000 + "}", "e": '{"n":"\\ud800"}', "f": '{"n":NaN}'}
+    rows = [("x", 1, "assistant", None, [(i, "tool", a)], None) for i, a in arguments.items()]
+    rows += [rows[0]] + [("x", 2, "tool", "7", None, i) for i in "aabcdef"]
+    messages = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, "
+                                           "calls array<struct<id:string,name:string,arguments:string>>, call_id string")
+    tools = spark.createDataFrame([("tool", schema)], "name string, schema string")
+    got = sorted((r.part, r.id, r.fault or "") for r in format_chats(messages, tools).collect())
+    assert got == [(1, "a", ""), (1, "a", "repeated id"), (1, "b", ""), (1, "c", "arguments.n is not of type integer or null"),
+                   (1, "d", "arguments are nested too deeply"), (1, "e", "arguments are not JSON"), (1, "f", "arguments are not JSON"),
+                   (2, "a", ""), (2, "a", "repeated id"), *((2, i, "") for i in "bcdef")]
+    assert format_chats(messages.limit(0), tools).count() == 0
