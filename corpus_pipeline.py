@@ -36,7 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places every document's tokens in sequences of at most 2048."""
-    return packing.pack(docs, Vocabulary.load(spark, "byte_bpe_50k.tiktoken"), 2048)
+    return packing.pack(docs, Vocabulary.load(spark, "byte_bpe_50k.tiktoken", described_by="byte_bpe_50k.json"), 2048)
 
 
 STAGES = [
