@@ -113,3 +113,20 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], v
     joined = local.join(carry, _join_on(keys, local, carry), "left")
     return joined.select(*[local[c] for c in df.columns],
                          (F.coalesce(carry["_carry"], F.lit(0.0)) + local["_local"]).alias(out))
+
+
+def carried_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], values: Sequence[str], order_value: Column,
+                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """``df`` with each column of ``values`` holding its last non-null value of the same key up to and including this row.
+
+    ``keys`` and ``order_value``, which decides the chunks, must not be null.
+    """
+    chunked = with_chunk(df, order_value, rows_per_chunk)
+    upto = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumns({v: F.last(v, ignorenulls=True).over(upto) for v in values})
+    newest = [F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order_cols))).alias(v) for v in values]
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunked.groupBy(*keys, CHUNK).agg(*newest).select(
+        *keys, CHUNK, *[F.last(v, ignorenulls=True).over(before).alias(f"_carried_{v}") for v in values])
+    filled = {v: F.coalesce(v, f"_carried_{v}") for v in values}
+    return local.join(carry, [*keys, CHUNK]).select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])

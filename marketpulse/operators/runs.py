@@ -190,15 +190,15 @@ def in_window(df: DataFrame, as_of: Column, hours: float, ts: str = "updated_at"
     return df.where((F.col(ts) >= times.hours_before(as_of, hours)) & (F.col(ts) < as_of))
 
 
-def run_bounds(segmented: DataFrame, as_of: Column, hours: float = 24) -> DataFrame:
-    """First and last tick of every run inside a trailing window.
+def run_bounds(segmented: DataFrame, as_of: Column | None, hours: float = 24) -> DataFrame:
+    """First and last tick of every run inside a trailing window, or of the whole history if ``as_of`` is None.
 
     One row per ``(asset_id, group_id)`` with a tick in ``[as_of - hours, as_of)``:
     times, prices at those times (the lowest ``seq`` when a time repeats),
     the tick count, and ``change_pct = (last - first) * 100 / first``, null
     when the first price is 0.  One partial-then-final aggregate, no self-join.
     """
-    w = in_window(segmented, as_of, hours)
+    w = segmented if as_of is None else in_window(segmented, as_of, hours)
     first_key = F.struct(F.col("updated_at"), F.col("seq"))
     last_key = F.struct(F.col("updated_at"), -F.col("seq"))
     b = w.groupBy("asset_id", "group_id").agg(

@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) for price reconciliation, daily profit and risk shares."""
+"""Reference SQL (DuckDB dialect) for jobs on prices of the time: reconciliation, profit, gains, risk and recoveries."""
 
 from marketpulse.plans.portfolio_sql import AS_OF, KEY, UPSERT_HOLDINGS_SQL
+from marketpulse.plans.runs_sql import run_bounds_sql
 
 RECONCILE_PRICES_SQL = """
 WITH quotes AS (
@@ -52,3 +53,37 @@ SELECT currency, any_value(amount) AS amount, max_by(w, t) AS value, stddev_pop(
        CASE WHEN var_pop(total) > 0 THEN covar_pop(c, total) / var_pop(total) END AS risk_share
 FROM changes LEFT JOIN totals USING (t) GROUP BY currency
 """
+
+REALIZED_GAINS_SQL = f"""
+WITH {PRICED},
+entries AS (SELECT {KEY} AS currency, entry_id AS id, entered_at AS t, amount > 0 AS is_added, abs(amount) AS units FROM holding_ledger WHERE amount <> 0),
+lined AS (SELECT e.*, sum(units) OVER (PARTITION BY currency, is_added ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS stop, COALESCE(p.price, first_price) AS price
+          FROM entries e ASOF LEFT JOIN priced p ON e.currency = p.asset_id AND e.t > p.updated_at LEFT JOIN firsts f ON f.asset_id = e.currency),
+shared AS (SELECT w.currency, w.id AS withdrawal_id, a.id AS addition_id, w.t AS withdrawn_at, a.t AS added_at,
+                  least(w.stop, a.stop) - greatest(w.stop - w.units, a.stop - a.units) AS amount, a.price AS bought, w.price AS sold
+           FROM lined w JOIN lined a ON w.currency = a.currency AND a.is_added AND NOT w.is_added)
+SELECT * EXCLUDE (bought, sold), amount * bought AS cost, amount * sold AS proceeds, amount * sold - amount * bought AS gain
+FROM shared WHERE amount > 1e-9
+"""
+
+FALL_RECOVERY_SQL = f"""
+WITH falls AS (SELECT * EXCLUDE (n_ticks) FROM ({run_bounds_sql("2100-01-01 00:00:00", 2_000_000)}) WHERE change_pct < -10),
+back AS (SELECT f.*, (SELECT min(t.updated_at) FROM tick_log t WHERE t.asset_id = f.asset_id AND t.updated_at > f.last_at AND t.price >= f.first_price)
+                AS recovered_at FROM falls f)
+SELECT b.* EXCLUDE (recovered_at), (SELECT min(t.price) FROM tick_log t WHERE t.asset_id = b.asset_id AND t.updated_at >= b.last_at
+             AND (b.recovered_at IS NULL OR t.updated_at < b.recovered_at)) AS low_price, recovered_at, epoch_us(recovered_at - last_at) / 3.6e9 AS hours_down
+FROM back b
+"""
+
+CO_MOVERS_SQL = f"""
+WITH {PRICED},
+grid AS (SELECT asset_id, first_price, {AS_OF} - INTERVAL (k) HOUR AS t FROM firsts, range(0, 721) r(k)),
+hours AS (SELECT g.asset_id, g.t, COALESCE(p.price, first_price) AS price
+          FROM grid g ASOF LEFT JOIN priced p ON g.asset_id = p.asset_id AND g.t > p.updated_at),
+moves AS (SELECT asset_id, t, price / lag(price) OVER (PARTITION BY asset_id ORDER BY t) - 1 AS move FROM hours),
+moving AS (SELECT * FROM moves WHERE move IS NOT NULL AND asset_id IN (SELECT asset_id FROM moves GROUP BY 1 HAVING max(move) > min(move))),
+pairs AS (SELECT a.asset_id, b.asset_id AS other_id, corr(a.move, b.move) AS correlation
+          FROM moving a JOIN moving b ON a.t = b.t AND a.asset_id <> b.asset_id GROUP BY 1, 2)
+SELECT asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY correlation DESC, other_id) AS rank, other_id, correlation
+FROM pairs QUALIFY rank <= 5
+"""

@@ -48,6 +48,9 @@ CASES = [
     ("reconcile_prices", valuation.reconcile_prices, valuation_sql.RECONCILE_PRICES_SQL, False),
     ("portfolio_profit", valuation.portfolio_profit, valuation_sql.PORTFOLIO_PROFIT_SQL, False),
     ("portfolio_risk", valuation.portfolio_risk, valuation_sql.PORTFOLIO_RISK_SQL, False),
+    ("realized_gains", valuation.realized_gains, valuation_sql.REALIZED_GAINS_SQL, False),
+    ("fall_recovery", valuation.fall_recovery, valuation_sql.FALL_RECOVERY_SQL, False),
+    ("co_movers", valuation.co_movers, valuation_sql.CO_MOVERS_SQL, False),
     ("match_alarms", alarms.match_alarms, alarms_sql.MATCH_ALARMS_SQL, False),
     ("complete_alarms", alarms.complete_alarms, alarms_sql.COMPLETE_ALARMS_SQL, False),
     ("feed_quarantine_report", feed_checks.feed_quarantine_report, feed_sql.FEED_QUARANTINE_REPORT_SQL, False),
