@@ -5,7 +5,7 @@ short or that repeat themselves.  The further rules compare a ratio with a
 cutoff that is chosen from labelled documents, separately for each stratum (the
 language): the cutoffs are used only if an exact binomial test shows that together
 they reject at most a stated share of good documents.  Strata with too few good
-documents for such a test are tested as one.
+documents for such a test are tested as one; if they are too few even then, no cutoff is used there.
 """
 
 from __future__ import annotations
@@ -123,16 +123,12 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
 def _test_groups(sizes: DataFrame, risk: Risk) -> DataFrame:
     """``sizes`` (``stratum, n``) with the ``test_group`` that each stratum is tested in.
 
-    A stratum in which even cutoffs that reject no good document would fail the test is joined
-    with the other small ones, smallest first, and with the next larger ones until they suffice.
+    A stratum in which even cutoffs that reject no good document would fail the test is tested
+    together with the other small ones, never with one that is large enough for a test of its own.
     """
     strata = sizes.agg(F.count("*").alias("strata"))
     least = F.log(F.lit(risk.error) / F.col("strata")) / F.log(F.lit(1 - risk.false_rejects))
-    smaller = Window.orderBy("n", "stratum").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("n").over(smaller), F.lit(0))
-    joined = (F.col("n") < F.col("least")) | ((F.col("before") > 0) & (F.col("before") < F.col("least")))
-    return (sizes.withColumn("before", before).join(F.broadcast(strata)).withColumn("least", least)
-            .select("stratum", F.when(~joined, F.col("stratum")).alias("test_group")))
+    return sizes.join(F.broadcast(strata)).select("stratum", F.when(F.col("n") >= least, F.col("stratum")).alias("test_group"))
 
 
 def certified_cutoffs(counted: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Words become symbols: abusive words in three strengths, threats, targets,
 negations, markers of reported speech, and others.  Small transducers for
-targeting, threats, negation and reported speech are composed into one machine
-that rewrites a clause's symbols into matched patterns, so an insult at someone,
-a denied one and a quoted one count differently.  Labelled documents give both the lexicon of
+insults, threats, targets, negation and reported speech are composed into two machines
+that rewrite a clause's symbols into matched patterns, so an insult at someone,
+a denied one and a quoted one count differently.  The first machine reads the clause backwards, for
+targets that follow ("I will kill you"), the second forwards.  Labelled documents give both the lexicon of
 abusive words and the weights of the patterns.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,8 @@ INSULTS = "abc"  # from the strongest evidence to the weakest
 #: Function words of the grammar in English, German, Spanish and French.
 CUES = {
     TARGET: "you your yours yourself he she they him them du dich dir ihr euch tú usted ustedes te vosotros tu toi vous",
-    THREAT: "kill hurt destroy punish attack töten verletzen vernichten matar herir destruir tuer blesser détruire",
+    THREAT: "kill hurt destroy punish attack beat stab shoot strangle töten töte verletzen verletze vernichten vernichte schlagen schlage "
+            "erschießen matar mataré matarte herir destruir destruiré golpear tuer tuerai blesser détruire détruirai frapper",
     NEGATION: "not no never without nicht kein keine nie ohne nunca jamás sin ne pas jamais sans",
     REPORT: "said says told wrote quoted claimed sagte schrieb behauptete dijo escribió afirmó dit écrit affirmé",
 }
@@ -73,14 +75,38 @@ def _after(cue: str, rewrite: dict[str, str], reach: int | None = None) -> Trans
     return Transducer(steps)
 
 
-def grammar() -> Transducer:
-    """Targeting, then threats, then negation, then reported speech."""
+@dataclass(frozen=True)
+class Grammar:
+    """Two machines over a clause: ``backward`` reads it from its end, ``forward`` then reads the result from its start."""
+
+    backward: Transducer
+    forward: Transducer
+
+    def rewrite(self, clause: str) -> list[str]:
+        """The patterns that a clause's symbols match, one for each symbol."""
+        def read(machine: Transducer, symbols: Iterable[str]) -> list[str]:
+            state, out = machine.start, []
+            for symbol in symbols:
+                state, written = machine.step(state, symbol)
+                out.append(written)
+            return out
+
+        return read(self.forward, reversed(read(self.backward, reversed(clause))))
+
+
+def grammar() -> Grammar:
+    """Backwards: insults and threats whose target follows closely.  Forwards: those whose target came before, weak insults that
+    follow a strong one, then negation and reported speech."""
     alphabet = OTHER + END + TARGET + THREAT + NEGATION + REPORT + INSULTS
-    aimed = _after(TARGET, dict(zip(INSULTS, "ABC", strict=True)))
-    threats = _after(TARGET, {THREAT: "T"})
+    aimed, threats = dict(zip(INSULTS, "ABC", strict=True)), {THREAT: "T"}
+    backward = _after(TARGET, aimed, reach=3).then(_after(TARGET, threats, reach=3), alphabet)
+    alphabet += "ABCT"
     denied = _after(NEGATION, dict(zip("abcABCT", "klmklmx", strict=True)), reach=3)
     reported = _after(REPORT, dict(zip("abcABCT", "uvwuvwx", strict=True)))
-    return aimed.then(threats, alphabet).then(denied, alphabet).then(reported, alphabet)
+    forward = _after("a", {"c": "b"}, reach=2)
+    for step in (_after(TARGET, aimed), _after(TARGET, threats), denied, reported):
+        forward = forward.then(step, alphabet)
+    return Grammar(backward, forward)
 
 
 class _Words(dict):
@@ -108,16 +134,13 @@ class _Words(dict):
         return value
 
 
-def _matched(text: str | None, words: _Words, machine: Transducer) -> list[float]:
+def _matched(text: str | None, words: _Words, rules: Grammar) -> list[float]:
     """Log counts of the patterns in a text, and the share of its words in all but the weakest."""
     symbols = "".join(map(words.__getitem__, (text or "").lower().split()))
     found: Counter = Counter()
     for clause in symbols.split(END):
         if not clause.isascii() or any(x in clause for x in INSULTS + THREAT):
-            state = machine.start
-            for symbol in clause:
-                state, out = machine.step(state, symbol)
-                found[out] += 1
+            found.update(rules.rewrite(clause))
     counts = [found[p] for p in PATTERNS]
     strong = sum(n for p, n in zip(PATTERNS, counts, strict=True) if p not in "cCmw")
     return [*np.log1p(counts), 100 * strong / max(len(symbols), 100)]
@@ -185,9 +208,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_
     kinds = ", ".join(f"f{k} double" for k in range(len(PATTERNS) + 1))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, machine = _Words(lexicon), grammar()
+        words, rules = _Words(lexicon), grammar()
         for b in batches:
-            rows = [[*_matched(t, words, machine), float(y)] for t, y in zip(b["text"], b["toxic"], strict=True)]
+            rows = [[*_matched(t, words, rules), float(y)] for t, y in zip(b["text"], b["toxic"], strict=True)]
             yield pd.DataFrame(rows, columns=[*[f"f{k}" for k in range(len(PATTERNS) + 1)], "y"], dtype="float64")
 
     data = sample.mapInPandas(features, f"{kinds}, y double").toPandas().to_numpy()
@@ -206,9 +229,9 @@ def with_score(docs: DataFrame, model: Model, column: str) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, machine = _Words(lexicon), grammar()
+        words, rules = _Words(lexicon), grammar()
         for texts in batches:
-            x = np.array([_matched(t, words, machine) for t in texts]).reshape(len(texts), len(weights) - 1)
+            x = np.array([_matched(t, words, rules) for t in texts]).reshape(len(texts), len(weights) - 1)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))
 
     return docs.withColumn(column, score(F.col("text")))

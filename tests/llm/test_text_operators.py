@@ -57,8 +57,9 @@ def test_rare_languages_get_cutoffs_too(spark):
     labels = spark.createDataFrame([(i, int(i < len(clean)), 0) for i in range(len(rows))], LABELS)
     assert {r["doc_id"] for r in quality.assess(docs, labels).where("kept").collect()} == set(range(len(clean)))
     few = docs.where("lang in ('en', 'es')")
-    kept = quality.assess(few, labels).where("kept").count()
-    assert kept == sizes["en"] + sizes["es"]  # too few for a test of their own, and no other small language
+    kept = {r["lang"]: r["count"] for r in quality.drop_rejected(few, labels).groupBy("lang").count().collect()}
+    # the Spanish texts alone are too few to certify a cutoff, and those of a large language don't speak for them
+    assert kept == {"en": sizes["en"], "es": sizes["es"] + 5}
 
 
 def test_quality_without_labels_and_rows(spark, odd_docs):
@@ -77,13 +78,10 @@ def test_quality_runs_no_python(spark, odd_docs):
 
 @pytest.mark.parametrize("clause, pattern", [
     (["c", "x"], "c"), (["y", "x", "a"], "A"), (["n", "a"], "k"), (["y", "n", "x", "b"], "l"),
-    (["n", "x", "x", "x", "a"], "a"), (["r", "x", "y", "a"], "u"), (["y", "t"], "T"), (["t", "x"], "t"), (["n", "y", "t"], "x")])
+    (["n", "x", "x", "x", "a"], "a"), (["r", "x", "y", "a"], "u"), (["y", "t"], "T"), (["t", "x"], "t"), (["n", "y", "t"], "x"),
+    (["x", "x", "t", "y"], "T"), (["a", "x", "y"], "A"), (["x", "n", "t", "y"], "x"), (["r", "t", "y"], "x"), (["t", "x", "x", "x", "y"], "t")])
 def test_grammar_rewrites_clauses(clause, pattern):
-    machine = toxicity.grammar()
-    state, out = machine.start, []
-    for symbol in clause:
-        state, written = machine.step(state, symbol)
-        out.append(written)
+    out = toxicity.grammar().rewrite("".join(clause))
     assert pattern in out and not set(out) & (set(toxicity.PATTERNS) - {pattern})
 
 
