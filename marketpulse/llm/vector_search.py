@@ -156,17 +156,31 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 1
     Rows without an id or a vector take no part.  Of rows that repeat an id, the one with the
     least vector counts; a shorter vector counts as if it ended in zeros.  Scores must fit 63 bits.
 
-    Every block of queries meets every block of the index once, whatever the number of either.
+    Every block of queries meets every block of the index once, whatever the number of either.  Both are dealt over a grid:
+    a block of the index is copied along its row and a block of queries along its column, so that a cell holds a few
+    of each.  The copies only pass through shuffles.  Spark sees how small the blocks are before they are copied, and
+    would broadcast all copies of one side from the driver; the merge hint rules that out.
     """
     usable = stored(vectors.where("vec_id is not null and vector is not null")
                     .groupBy("vec_id").agg(F.min("vector").alias("vector")), "integer-vectors")
     index = stored(build_index(usable, block_rows), "bit-sliced-index")
-    groups = F.greatest(F.lit(1), F.lit(usable.where(is_query).count() // query_rows))
-    slots = max(index.count(), 1)
-    asked = (usable.where(is_query).groupBy(F.pmod(F.xxhash64("vec_id"), groups).alias("group"))
+    groups = max(usable.where(is_query).count() // query_rows, 1)
+    blocks = index.count()
+    height = max(min(blocks, 128), blocks // 8, 1)  # queries are copied more often than the index, as they are fewer
+    width = max(min(groups, 128 // height), groups // 512, 1)
+
+    def line(key: str, size: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+
+    def every(size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+
+    asked = (usable.where(is_query).groupBy(line("vec_id", groups).alias("group"))
              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-             .select("queries", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")))
-    met = index.withColumn("slot", F.pmod(F.xxhash64("part"), F.lit(slots)).cast("int")).join(asked, "slot")
+             .select("queries", (F.col("group") % width).alias("column"), every(height).alias("row")))
+    held = index.select("*", line("part", height).alias("row"), every(width).alias("column"))
+    cells = height * width
+    met = asked.repartition(cells, "row", "column").hint("merge").join(held.repartition(cells, "row", "column"), ["row", "column"])
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

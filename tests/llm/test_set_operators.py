@@ -87,6 +87,15 @@ def test_search_in_few_or_no_vectors(spark):
     assert vector_search.search(few.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_broadcasts_no_copies(spark, capsys):
+    vectors = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5).alias("vector"))
+    got = vector_search.search(vectors, F.col("vec_id") % 20 == 0, k=1, block_rows=100, query_rows=10)
+    assert len(got.collect()) == 20
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "Broadcast" not in plan
+
+
 def test_packing_places_every_piece_once(spark):
     rng = random.Random(6)
     rows = list(enumerate([*ODD_TEXTS, *(_invented(rng, rng.choice([3, 30, 90])) for _ in range(300)), _invented(rng, 3000)]))
