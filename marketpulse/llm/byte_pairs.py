@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
@@ -43,11 +44,12 @@ class RankQueue:
         self.filled |= 1 << (rank >> 8)
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        added = self.added
         for rank, at in zip(ranks.tolist(), positions.tolist(), strict=True):
-            if rank in self.added:
-                self.added[rank].append(at)
+            if rank in added:
+                added[rank].append(at)
             else:
-                self.added[rank] = [at]
+                added[rank] = [at]
                 self._mark(rank)
 
     def pop(self) -> tuple[int, np.ndarray]:
@@ -60,16 +62,21 @@ class RankQueue:
             self.filled &= self.filled - 1
         found = self.order[self.bounds[rank]:self.bounds[rank + 1]]
         if rank in self.added:
-            left = [] if rank in self.opened else found
-            found = np.unique(np.concatenate([left, self.added.pop(rank)]).astype(np.int64))
+            left = [] if rank in self.opened else found.tolist()
+            found = np.array(sorted({*left, *self.added.pop(rank)}), np.int64)  # most buckets are small
         self.opened.add(rank)
         return rank, found
 
 
 class Encoder:
-    """Encodes texts with the ranks of a vocabulary that has every single byte."""
+    """Encodes texts with the ranks of a vocabulary that has every single byte.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    It remembers the pre-tokens of earlier texts until they have more than ``most_kept`` ids.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], most_kept: int = 1_000_000):
+        self.most_kept = most_kept
+        self.forget()
         self.ranks, self.size = ranks, max(ranks.values()) + 1
         self.split = regex.compile(SPLIT).findall
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
@@ -106,51 +113,71 @@ class Encoder:
         while queue.filled:
             rank, at = queue.pop()
             at = waiting = at[waits[at] == rank]
-            if len(at) > 1:  # of pairs that overlap in a row, every other one merges
+            if not len(at):
+                continue
+            gone = after[at]
+            overlap = gone[:-1] == at[1:]
+            if overlap.any():  # of pairs that overlap in a row, every other one merges
                 count = np.arange(len(at))
-                first = np.append(True, after[at[:-1]] != at[1:])
+                first = np.append(True, ~overlap)
                 at = at[(count - np.maximum.accumulate(np.where(first, count, 0))) % 2 == 0]
-            following, left = after[after[at]], before[at]
-            beside = np.append(False, following[:-1] == at[1:]) if len(at) else np.zeros(0, bool)
-            right_rank = self.rank_of(np.full(len(at), rank), token[following])
-            left_rank = self.rank_of(np.where(beside, rank, token[left]), np.full(len(at), rank))
-            sooner = np.flatnonzero((right_rank < rank) | (left_rank < rank))
-            if len(sooner):  # a merge made a pair whose turn is before the rest of this bucket
-                k = int(sooner[0]) + 1
+                gone = after[at]
+            following, left = after[gone], before[at]
+            beside = following[:-1] == at[1:]
+            token_left, merged = token[left], np.full(len(at), rank, np.int32)
+            if beside.any():
+                token_left[1:][beside], left[1:][beside] = rank, at[:-1][beside]
+            ranks = self.rank_of(np.concatenate([merged, token_left]), np.concatenate([token[following], merged]))
+            right_rank, left_rank = ranks[:len(at)], ranks[len(at):]
+            if ranks.min() < rank:  # a merge made a pair whose turn is before the rest of this bucket
+                k = int(np.argmax((right_rank < rank) | (left_rank < rank))) + 1
                 later = waiting[waiting > at[k - 1]]
                 queue.push(np.full(len(later), rank), later)
-                at, following, left, beside, right_rank, left_rank = (
-                    x[:k] for x in (at, following, left, beside, right_rank, left_rank))
-            gone = after[at]
+                at, gone, following, left, right_rank, left_rank = (
+                    x[:k] for x in (at, gone, following, left, right_rank, left_rank))
+                ranks = np.concatenate([right_rank, left_rank])
             starts[gone], waits[gone] = False, self.size
             token[at], after[at], before[following] = rank, following, at
-            left = np.where(beside, np.append(n, at[:-1]), left) if len(at) else left
             waits[at] = right_rank
             waits[left] = left_rank
-            ranks, places = np.concatenate([right_rank, left_rank]), np.concatenate([at, left])
             new = ranks < self.size
-            queue.push(ranks[new], places[new])
+            queue.push(ranks[new], np.concatenate([at, left])[new])
         return token[:n][starts], np.cumsum(starts)[ends - 1]
 
+    def forget(self) -> None:
+        """Drops the pre-tokens remembered from earlier texts."""
+        self.numbers, self.ids, self.counts = _Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        numbers = _Numbers()
+        """The ids of each text.  Only pre-tokens that earlier texts didn't have are merged."""
+        known = len(self.counts)
+        if len(self.ids) > self.most_kept or len(self.numbers) != known:  # full, or an earlier call broke off
+            self.forget()
+            known = 0
+        numbers = self.numbers
         split = [np.fromiter(map(numbers.__getitem__, self.split(t)), np.int32) for t in texts]
-        pieces = [p.encode("utf-8", "surrogatepass") for p in numbers]
-        # a pre-token that the vocabulary has is one token, whatever its merges would give
-        whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int32)
-        joined, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces], dtype=np.int64)
-        del pieces  # a batch has some hundred thousand
-        ids, ends = self.merge(joined, ends)
-        first = np.append(0, ends[:-1])
-        ids[first[whole >= 0]] = whole[whole >= 0]
-        counts = np.where(whole >= 0, 1, ends - first)
+        ids, counts = self.encode_pieces([p.encode("utf-8", "surrogatepass") for p in islice(numbers, known, None)])
+        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        first = np.cumsum(self.counts) - self.counts
         out = []
         for own in split:
-            n = counts[own]
-            out.append(ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            n = self.counts[own]
+            out.append(self.ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
         return out
 
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens in a row, and how many each has."""
+        # a pre-token that the vocabulary has is one token, whatever its merges would give
+        whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int32)
+        rest = whole < 0
+        pieces = list(compress(pieces, rest))
+        merged, ends = self.merge(b"".join(pieces), np.cumsum([len(p) for p in pieces], dtype=np.int64))
+        counts = np.ones(len(whole), np.int64)
+        counts[rest] = np.diff(ends, prepend=0)
+        ids = np.repeat(whole, counts)
+        ids[ids < 0] = merged
+        return ids, counts
+
 
 class _Numbers(dict):
     """Numbers its keys in the order in which they are first asked for."""

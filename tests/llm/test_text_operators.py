@@ -10,6 +10,7 @@ from corpus_brute_force import ODD_TEXTS, greedy_pieces, personal_data, text_cou
 from pyspark.sql import functions as F
 
 from marketpulse.llm import byte_pairs, personal_data as finder, quality, toxicity, word_pieces
+from marketpulse.llm.common import tokenizer_file
 from marketpulse.llm.encoders import SPLIT, Vocabulary, read_ranks
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -161,3 +162,23 @@ def test_byte_pairs_encode_like_the_library_and_decode_back(spark, odd_docs):
         assert bytes(r["back"]) == text.encode()
     unknown = spark.createDataFrame([([1, 10**6],), (None,)], "ids array<int>")
     assert [r[0] for r in unknown.select(byte_pairs.decoded(F.col("ids"), vocabulary)).collect()] == [None, None]
+
+
+def test_byte_pairs_merge_a_known_word_only_once(monkeypatch):
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("same", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder, merged = byte_pairs.Encoder(ranks, most_kept=60), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda text, ends: merged.append(text) or merge(text, ends))
+
+    def check(*texts):
+        assert [ids.tolist() for ids in encoder.encode(list(texts))] == [library.encode_ordinary(t) for t in texts]
+        return merged.pop()
+
+    assert check("xqzjv the xqzjv", "") == b"xqzjv xqzjv"  # made-up words; " the" is a token of its own
+    assert check(" xqzjv the kwvbq") == b" kwvbq"
+    with pytest.raises(TypeError):
+        encoder.encode([" zzyqx", None])
+    assert check(" zzyqx kwvbq") == b" zzyqx kwvbq"  # a call that broke off leaves nothing half known
+    check("".join(f" q{i}xz" for i in range(60)))
+    assert check(" kwvbq") == b" kwvbq"  # full, so it started anew
